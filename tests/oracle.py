@@ -1,0 +1,77 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ["invoice_lines", "export_rows", "series_history"]
+
+
+def duckdb_result(sql: str, root: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        return ("n", float(v))
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, (int, float)):
+        return ("n", float(v))
+    if isinstance(v, dt.datetime):
+        return ("t", v.replace(tzinfo=None))
+    if isinstance(v, dt.date):
+        return ("d", v)
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
+    if v is None:
+        return ("0", None)
+    return ("s", str(v))
+
+
+def _sort_key(row):
+    out = []
+    for tag, v in row:
+        if tag == "n":
+            out.append((tag, round(v, 6) if not math.isnan(v) else 0.0))
+        else:
+            out.append((tag, repr(v)))
+    return out
+
+
+def _close(a, b, rel):
+    if a[0] != b[0]:
+        return False
+    if a[0] == "n":
+        x, y = a[1], b[1]
+        if math.isnan(x) and math.isnan(y):
+            return True
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    if a[0] == "l":
+        return len(a[1]) == len(b[1]) and all(_close(p, q, rel) for p, q in zip(a[1], b[1]))
+    return a == b
+
+
+def assert_matches_sql(df, sql: str, root: str, rel: float = 1e-7):
+    names, expected = duckdb_result(sql, root)
+    assert df.columns == names, f"columns {df.columns} != {names}"
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    want = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(got) == len(want), f"{len(got)} rows != {len(want)} expected"
+    got.sort(key=_sort_key)
+    want.sort(key=_sort_key)
+    for g, w in zip(got, want):
+        assert all(_close(a, b, rel) for a, b in zip(g, w)), f"row {g} != {w}"
