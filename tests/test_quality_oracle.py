@@ -1,0 +1,126 @@
+"""Profiling, cleaning and loading jobs against reference SQL, plus their laws."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from tillroll.operators import clean
+from tillroll.plans import quality
+from oracle import assert_matches_sql, duckdb_result
+
+CASES = [
+    (quality.profile_columns, quality.PROFILE_COLUMNS_SQL),
+    (quality.profile_numeric, quality.PROFILE_NUMERIC_SQL),
+    (quality.profile_quality, quality.PROFILE_QUALITY_SQL),
+    (quality.profile_duplicates, quality.PROFILE_DUPLICATES_SQL),
+    (quality.profile_grain, quality.PROFILE_GRAIN_SQL),
+    (quality.cleaning_ledger, quality.CLEANING_LEDGER_SQL),
+    (quality.line_classes, quality.LINE_CLASSES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_clean_and_split_writes_three_tables(spark, request, which, tmp_path):
+    root = request.getfixturevalue(which)
+    before = os.listdir(root)
+    out = str(tmp_path / "split")
+    assert_matches_sql(quality.clean_and_split(spark, root, out=out), quality.CLEAN_AND_SPLIT_SQL, root)
+    assert sorted(d for d in os.listdir(out) if d.startswith("table=")) == [
+        "table=customer_sales", "table=returns", "table=sales"]
+    assert os.listdir(root) == before
+
+
+def test_publish_clean_tables_by_month_and_rerun(spark, odd_root, tmp_path):
+    out = str(tmp_path / "pub")
+    first = quality.publish_clean_tables(spark, odd_root, out=out)
+    assert_matches_sql(first, quality.PUBLISH_CLEAN_TABLES_SQL, odd_root)
+    again = quality.publish_clean_tables(spark, odd_root, out=out)
+    assert_matches_sql(again, quality.PUBLISH_CLEAN_TABLES_SQL, odd_root)
+    assert any(d.startswith("month=") for d in os.listdir(os.path.join(out, "table=sales")))
+    one_month = spark.read.parquet(os.path.join(out, "table=sales")).where(F.col("month") == "2023-03-01")
+    assert "PartitionFilters: [isnotnull(month" in one_month._jdf.queryExecution().executedPlan().toString()
+
+
+def test_publish_refuses_raw_root(spark, small_root):
+    with pytest.raises(ValueError, match="raw input root"):
+        quality.publish_clean_tables(spark, small_root, out=os.path.join(small_root, "published"))
+
+
+def test_line_classes_without_default_fails(spark, small_root):
+    from tillroll.sources.tables import read_invoice_lines
+    lines = read_invoice_lines(spark, small_root)
+    partial = clean.line_class_rules()[:2]
+    with pytest.raises(Exception, match="matches no classification rule"):
+        clean.line_classes(lines, rules=partial, default=None).collect()
+
+
+def test_ledger_adds_up(spark, odd_root):
+    from tillroll.sources.tables import read_invoice_lines
+    lines = read_invoice_lines(spark, odd_root)
+    ledger = quality.cleaning_ledger(spark, odd_root).collect()
+    assert sum(r["rows"] for r in ledger) == lines.count()
+    total = lines.agg(F.sum(F.col("quantity") * F.col("price"))).collect()[0][0]
+    assert sum(r["amount"] for r in ledger) == total
+
+
+def test_cache_raw_lines_round_trip_and_reuse(spark, odd_root, tmp_path):
+    out = str(tmp_path / "cache")
+    first = quality.cache_raw_lines(spark, odd_root, out=out)
+    assert_matches_sql(first, quality.CACHE_RAW_LINES_SQL, odd_root)
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    from tillroll import schema
+    from tillroll.sources.text_cache import cached_text_copy
+
+    def must_not_build():
+        raise AssertionError("source read although a complete copy exists")
+
+    again, written = cached_text_copy(spark, out, schema.INVOICE_LINES, must_not_build)
+    assert not written and again.count() == first.count()
+
+
+def test_incomplete_cache_is_rebuilt(spark, small_root, tmp_path):
+    from tillroll import schema
+    from tillroll.sources.text_cache import cached_text_copy
+    out = str(tmp_path / "partial")
+    os.makedirs(out)
+    with open(os.path.join(out, "part-00000.csv"), "w") as fh:
+        fh.write("invoice,stock_code\n1,broken")  # made up: a copy cut short by a stop
+    rows, written = cached_text_copy(spark, out, schema.INVOICE_LINES,
+                                     lambda: spark.read.parquet(os.path.join(small_root, "invoice_lines.parquet")))
+    assert written
+    assert_matches_sql(rows, quality.CACHE_RAW_LINES_SQL, small_root)
+
+
+def test_approx_column_profile_within_error(spark, odd_root):
+    approx = {r["column_name"]: r for r in quality.profile_columns_approx(spark, odd_root).collect()}
+    _, exact = duckdb_result(quality.PROFILE_COLUMNS_SQL, odd_root)
+    for row in exact:
+        a = approx[row[0]]
+        assert (a["rows"], a["nulls"], a["min_value"], a["max_value"]) == (row[2], row[3], row[6], row[7])
+        if row[5] <= 100:
+            assert a["approx_distinct"] == row[5]
+        else:
+            assert abs(a["approx_distinct"] - row[5]) <= 0.05 * row[5]
+
+
+def test_approx_numeric_profile_rank_error(spark, odd_root):
+    got = {r["column_name"]: r for r in quality.profile_numeric_approx(spark, odd_root).collect()}
+    for c in ["quantity", "price"]:
+        _, vals = duckdb_result(f"SELECT CAST({c} AS DOUBLE) FROM invoice_lines WHERE {c} IS NOT NULL "
+                                f"ORDER BY 1", odd_root)
+        values = [v[0] for v in vals]
+        n = len(values)
+        for p, name in [(0.01, "p01"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.99, "p99")]:
+            v = got[c][name]
+            ranks = [i for i, x in enumerate(values) if x == v]
+            assert ranks, f"{v} not present in {c}"
+            target = p * (n - 1)
+            assert min(abs(i - target) for i in [ranks[0], ranks[-1]]) <= 0.01 * n or ranks[0] <= target <= ranks[-1]
