@@ -26,3 +26,21 @@ def read_export_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def read_series_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema.SERIES_HISTORY).parquet(table_path(root, "series_history"))
+
+
+def read_stream(spark: SparkSession, root: str, name: str, table_schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a table's Parquet files as they arrive.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter; a table stored as a folder of part files is streamed from that
+    folder, so new part files dropped into it are picked up.
+    """
+    import os
+
+    path = table_path(root, name)
+    reader = spark.readStream.schema(table_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
