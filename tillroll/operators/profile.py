@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import clean_text, is_cancelled, ratio
 from tillroll.functions.ranking import exact_percentiles
+from tillroll.sources.tables import spread
 
 PERCENTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -51,9 +52,23 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: type, rows, nulls, null rate, exact distinct count, min and max.
 
     Text is compared exactly as stored; min and max use each column's own order
-    and are rendered by the standard cast to string.
+    and are rendered by the standard cast to string.  Counts, nulls, min and max
+    come from one pass; each column's distinct count is its own aggregation
+    (reading only that column and de-duplicating map-side), which avoids
+    expanding every row once per column as a many-distinct aggregate would.
     """
-    return _column_rows(df, df.agg(*_stats_array(df, F.count_distinct)), "distinct_values")
+    df = spread(df)
+    stats = df.agg(*_stats_array(df, lambda c: F.lit(0)))
+    basic = _column_rows(df, stats, "_unused").drop("_unused")
+    distinct = None
+    for c in df.columns:
+        one = (df.where(F.col(c).isNotNull()).select(c).distinct()
+               .agg(F.count(F.lit(1)).alias("distinct_values"))
+               .select(F.lit(c).alias("column_name"), "distinct_values"))
+        distinct = one if distinct is None else distinct.unionByName(one)
+    out = basic.join(distinct, "column_name")
+    return out.select("column_name", "data_type", "rows", "nulls", "null_rate", "distinct_values",
+                      "min_value", "max_value")
 
 
 def profile_columns_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:

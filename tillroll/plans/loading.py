@@ -13,7 +13,7 @@ from tillroll.plans import common
 from tillroll.session import job_dir
 from tillroll.sources import exports
 from tillroll.sources.sinks import refuse_raw_zone, write_table
-from tillroll.sources.tables import read_export_rows
+from tillroll.sources.tables import read_export_rows, spread
 
 
 def ingest_export_rows(rows: DataFrame, out: str, raw_root: str | None = None) -> DataFrame:
@@ -30,7 +30,8 @@ def ingest_export_rows(rows: DataFrame, out: str, raw_root: str | None = None) -
 
 def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read branch export rows, keep good lines and quarantine rejected rows with a reason."""
-    return ingest_export_rows(read_export_rows(spark, root), out or job_dir(spark, "exports"), raw_root=root)
+    rows = spread(read_export_rows(spark, root))
+    return ingest_export_rows(rows, out or job_dir(spark, "exports"), raw_root=root)
 
 
 INGEST_EXPORTS_SQL = r"""
