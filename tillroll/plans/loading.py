@@ -193,3 +193,11 @@ def business_questions(spark: SparkSession, root: str, published: str | None = N
         part = spark.sql(text).select(F.lit(name).alias("question"), "item", "metric", "value")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def ingest_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Decode every ``.xlsx`` workbook under ``folder`` (one task per workbook) and
+    ingest its rows like :func:`ingest_exports`: good lines and quarantine."""
+    from tillroll.sources.workbooks import read_workbooks
+
+    return ingest_export_rows(read_workbooks(spark, folder), out, raw_root=folder)
