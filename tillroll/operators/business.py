@@ -41,10 +41,13 @@ def _kpis(grain: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def kpi_summary(sales: DataFrame) -> DataFrame:
-    """Lines, orders, revenue, average order value and known customers, one row."""
-    k = _kpis(_order_grain(sales, []), [])
+def kpi_summary(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Lines, orders, revenue, average order value and known customers, overall
+    (one row) or per group of ``by``."""
+    by = list(by)
+    k = _kpis(_order_grain(sales, by), by)
     return k.select(
+        *by,
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
         "orders",
         "revenue",
@@ -157,33 +160,37 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` stock codes of highest revenue, ties by code, with units and orders."""
-    per_code = sales.groupBy("stock_code").agg(
+def top_products(sales: DataFrame, k: int = 10, measure: str = "revenue", by: Sequence[str] = (),
+                 ties: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` best-selling stock codes by ``measure`` ('revenue' or 'units'),
+    overall or within each group of ``by``; ties by the ``ties`` measures
+    (descending), then by code.
+
+    Overall, the limit is a distributed top-k (each task keeps its own best
+    ``k``).  Per group it is planned as a window group limit, so each task keeps
+    only its local top ``k`` per group before the shuffle.
+    """
+    if measure not in ("revenue", "units"):
+        raise ValueError("measure must be 'revenue' or 'units'")
+    by = list(by)
+    per_code = sales.groupBy(*by, "stock_code").agg(
         F.sum("amount").cast(MONEY).alias("revenue"),
         F.sum("quantity").cast("long").alias("units"),
         F.count_distinct("invoice").alias("orders"),
     )
-    top = per_code.orderBy(F.col("revenue").desc(), F.col("stock_code").asc()).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("stock_code").asc()))
-        .cast("int").alias("rank"), "stock_code", "revenue", "units", "orders")
+    order = [F.col(measure).desc(), *[F.col(t).desc() for t in ties], F.col("stock_code").asc()]
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return (per_code.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+                .select(*by, "rank", "stock_code", "revenue", "units", "orders"))
+    top = per_code.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "stock_code", "revenue", "units", "orders")
 
 
 def top_products_by_country(sales: DataFrame, k: int = 5) -> DataFrame:
-    """Within each country, the ``k`` codes of most units (ties: revenue, then code).
-
-    The per-group limit is planned as a window group limit, so each task keeps
-    only its local top ``k`` per country before the shuffle.
-    """
-    per = sales.groupBy("country", "stock_code").agg(
-        F.sum("quantity").cast("long").alias("units"),
-        F.sum("amount").cast(MONEY).alias("revenue"),
-    )
-    w = Window.partitionBy("country").orderBy(F.col("units").desc(), F.col("revenue").desc(),
-                                              F.col("stock_code").asc())
-    return (per.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
+    """Within each country, the ``k`` codes of most units (ties: revenue, then code)."""
+    return (top_products(sales, k, "units", ["country"], ties=["revenue"])
             .select("country", "rank", "stock_code", "units", "revenue"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _qualified(spark: SparkSession, path: str):
@@ -56,3 +57,17 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def export_rules(rules: DataFrame, out: str, k: int = 100, raw_root: str | None = None) -> DataFrame:
+    """Write the full rule set as a Parquet table under ``out/rules`` and the ``k``
+    rules of highest lift (ties: pair count, then items) as one CSV file with a
+    header under ``out/top_rules``.  Only the top-k file is gathered into one
+    task; the full set is written in parallel.  Returns the full set as written.
+    """
+    written = write_table(rules, f"{out}/rules", raw_root=raw_root)
+    order = [F.col("lift").desc(), F.col("pair_count").desc(), F.col("antecedent").asc(),
+             F.col("consequent").asc()]
+    (written.orderBy(*order).limit(k).coalesce(1).write.mode("overwrite")
+     .option("header", "true").csv(f"{out}/top_rules"))
+    return written
