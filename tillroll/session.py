@@ -10,6 +10,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target about 128 MB per shuffle partition; adaptive execution coalesces
+    # small ones and splits skewed join partitions.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
