@@ -139,7 +139,11 @@ def full_calendar(months: DataFrame, start_col: str = "start", end_col: str = "e
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
-    """Monthly KPIs on a gap-free calendar, with month-on-month and year-on-year growth."""
+    """Monthly KPIs on a gap-free calendar, with month-on-month and year-on-year growth.
+
+    Growth is read with ``lag`` over the calendar, whose size is bounded by the
+    number of months, so the single ordered window is small at any data size.
+    """
     monthly = _kpis(_order_grain(sales, ["month"]), ["month"])
     calendar = full_calendar(sales.agg(F.min("month").alias("start"), F.max("month").alias("end"))
                              .where(F.col("start").isNotNull()))
