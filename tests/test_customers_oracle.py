@@ -14,6 +14,7 @@ CASES = [
     (customers.lifecycle_funnel, customers.LIFECYCLE_FUNNEL_SQL),
     (customers.repurchase_gaps, customers.REPURCHASE_GAPS_SQL),
     (customers.customer_overview, customers.CUSTOMER_OVERVIEW_SQL),
+    (customers.cohort_revenue, customers.COHORT_REVENUE_SQL),
 ]
 
 

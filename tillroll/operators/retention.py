@@ -159,3 +159,35 @@ def repurchase_gaps(customer_sales: DataFrame, exact: bool = True) -> DataFrame:
     return customer_sales.sparkSession.createDataFrame(
         [(head["gaps"], head["customers"], head["mean"], *values)],
         "gaps bigint, customers bigint, mean double, p25 double, p50 double, p75 double, p90 double")
+
+
+def cohort_revenue(customer_sales: DataFrame, max_period: int = 12,
+                   last_month: Column | None = None) -> DataFrame:
+    """Revenue of each first-purchase cohort in each following month, per cohort
+    customer and cumulated over the periods (a lifetime-value curve per cohort).
+
+    Cells are those of :func:`cohort_retention`.  Revenue is first summed per
+    (customer, month), so the join to the cohorts sees at most one row per
+    customer and month; the running sum is a window over a cohort's 13 cells.
+    """
+    if last_month is None:
+        last_month = customer_sales.agg(F.max("month")).scalar()
+    cohorts = customer_sales.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    monthly = customer_sales.groupBy("customer_id", "month").agg(F.sum("amount").alias("_revenue"))
+    cells = (monthly.join(cohorts, "customer_id")
+             .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("period"),
+                     "_revenue")
+             .where(F.col("period") <= max_period)
+             .groupBy("cohort_month", "period").agg(F.sum("_revenue").alias("_revenue")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    grid = (sizes.select("cohort_month", "cohort_size",
+                         F.explode(F.sequence(F.lit(0), F.lit(max_period))).alias("period"))
+            .where(F.add_months("cohort_month", F.col("period")) <= last_month))
+    filled = grid.join(cells, ["cohort_month", "period"], "left").select(
+        "cohort_month", F.col("period").cast("int").alias("period"), "cohort_size",
+        F.coalesce("_revenue", F.lit(0)).cast("decimal(38,3)").alias("revenue"))
+    w = Window.partitionBy("cohort_month").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select(
+        "cohort_month", "period", "cohort_size", "revenue",
+        ratio(F.col("revenue"), F.col("cohort_size")).alias("revenue_per_customer"),
+        ratio(F.sum("revenue").over(w), F.col("cohort_size")).alias("cumulative_per_customer"))

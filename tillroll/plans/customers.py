@@ -250,3 +250,30 @@ def retention_and_repeat(spark: SparkSession, root: str) -> DataFrame:
                               ["customers", "repeat_customers", "repeat_rate"]))
             .unionByName(long("lifecycle_funnel", funnel, null_date, null_int, F.col("step"),
                               ["customers", "step_conversion", "overall_conversion"])))
+
+
+def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per cohort customer in each month after first purchase, and its running total."""
+    lines = common.lines(spark, root)
+    _, last, _ = _bounds(lines)
+    return retention.cohort_revenue(_known(lines), 12, last_month=last)
+
+
+COHORT_REVENUE_SQL = f"""
+WITH s AS ({VALID_SALES_SQL}),
+k AS (SELECT * FROM s WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM k GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+grid AS (SELECT cohort_month, cohort_size, p AS period FROM sizes, range(0, 13) t(p)
+         WHERE cohort_month + to_months(CAST(p AS INTEGER)) <= (SELECT max(month) FROM s)),
+rev AS (SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, k.month) AS INTEGER) AS period,
+               sum(k.amount) AS revenue
+        FROM k JOIN c USING (customer_id) GROUP BY 1, 2),
+f AS (SELECT grid.cohort_month, CAST(grid.period AS INTEGER) AS period, cohort_size::BIGINT AS cohort_size,
+             CAST(coalesce(rev.revenue, 0) AS DECIMAL(38,3)) AS revenue
+      FROM grid LEFT JOIN rev ON grid.cohort_month = rev.cohort_month AND grid.period = rev.period)
+SELECT cohort_month, period, cohort_size, revenue, CAST(revenue AS DOUBLE) / cohort_size AS revenue_per_customer,
+       CAST(sum(revenue) OVER (PARTITION BY cohort_month ORDER BY period) AS DOUBLE) / cohort_size
+         AS cumulative_per_customer
+FROM f
+"""
