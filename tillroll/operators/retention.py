@@ -119,21 +119,21 @@ def order_gaps(customer_sales: DataFrame) -> DataFrame:
     """Days between each customer's consecutive orders (an order at its earliest time).
 
     A hot account may hold a large share of all orders, so the ordering is not
-    done in one window per customer.  Orders are split by (customer, day): a
-    window inside each day gives every gap but the first of the day, and a
-    second window over the customer's active days (bounded by the calendar)
-    links each day's first order to the previous day's last one.
+    done in one window per customer.  Orders are split by (customer, hour): a
+    window inside each hour gives every gap but the first of the hour, and a
+    second window over the customer's active hours (at most 24 a day, bounded
+    by the calendar) links each hour's first order to the previous one's last.
     """
     orders = customer_sales.groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("ts"))
-    orders = orders.withColumn("day", F.to_date("ts"))
-    in_day = Window.partitionBy("customer_id", "day").orderBy("ts", "invoice")
-    within = orders.withColumn("prev_ts", F.lag("ts").over(in_day))
-    days = (orders.groupBy("customer_id", "day").agg(F.max("ts").alias("day_last"))
-            .withColumn("prev_day_last",
-                        F.lag("day_last").over(Window.partitionBy("customer_id").orderBy("day")))
-            .select("customer_id", "day", "prev_day_last"))
-    firsts = within.where(F.col("prev_ts").isNull()).join(days, ["customer_id", "day"]).select(
-        "customer_id", F.col("prev_day_last").alias("prev_ts"), "ts")
+    orders = orders.withColumn("hour", F.date_trunc("hour", "ts"))
+    in_hour = Window.partitionBy("customer_id", "hour").orderBy("ts", "invoice")
+    within = orders.withColumn("prev_ts", F.lag("ts").over(in_hour))
+    hours = (orders.groupBy("customer_id", "hour").agg(F.max("ts").alias("hour_last"))
+            .withColumn("prev_hour_last",
+                        F.lag("hour_last").over(Window.partitionBy("customer_id").orderBy("hour")))
+            .select("customer_id", "hour", "prev_hour_last"))
+    firsts = within.where(F.col("prev_ts").isNull()).join(hours, ["customer_id", "hour"]).select(
+        "customer_id", F.col("prev_hour_last").alias("prev_ts"), "ts")
     rest = within.where(F.col("prev_ts").isNotNull()).select("customer_id", "prev_ts", "ts")
     return (rest.unionByName(firsts).where(F.col("prev_ts").isNotNull())
             .select("customer_id",
