@@ -15,7 +15,7 @@ from tillroll.schema import CLEAN_COLUMNS
 from tillroll.session import job_dir
 from tillroll.sources import exports
 from tillroll.sources.sinks import refuse_raw_zone
-from tillroll.sources.tables import read_stream, table_path
+from tillroll.sources.tables import read_stream, spread, table_path
 
 
 def _folder(spark: SparkSession, job: str, root: str) -> str:
@@ -67,36 +67,44 @@ def monthly_kpi_batch(out: str):
     late row lands in the folder of its own month.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sales = valid_sales(normalize_lines(batch)).withColumn("batch_id", F.lit(batch_id))
-        months = [r["month"] for r in sales.select("month").distinct().collect()]
-        if not months:
-            return
-        _overwrite_partitions(sales.groupBy("month", "batch_id").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")), f"{out}/state/totals",
-            ["month", "batch_id"])
-        _overwrite_partitions(sales.select("month", "batch_id", "invoice").distinct(),
-                              f"{out}/state/invoices", ["month", "batch_id"])
-        _overwrite_partitions(sales.where(F.col("customer_id").isNotNull())
-                              .select("month", "batch_id", "customer_id").distinct(),
-                              f"{out}/state/customers", ["month", "batch_id"])
-        spark = batch.sparkSession
-        touched = F.col("month").isin(months)
-        state = lambda name, cols: (spark.read.schema(f"{cols}, month date, batch_id int")
-                                    .parquet(f"{out}/state/{name}").where(touched))
-        totals = (state("totals", "lines bigint, revenue decimal(38,3)").groupBy("month")
-                  .agg(F.sum("lines").cast("long").alias("lines"),
-                       F.sum("revenue").cast("decimal(38,3)").alias("revenue")))
-        orders = (state("invoices", "invoice string").groupBy("month")
-                  .agg(F.count_distinct("invoice").alias("orders")))
-        customers = (state("customers", "customer_id bigint").groupBy("month")
-                     .agg(F.count_distinct("customer_id").alias("customers")))
-        joined = totals.join(orders, "month").join(customers, "month", "left")
-        monthly = joined.select("month", "lines", "orders", "revenue",
-                                F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))
-        _overwrite_partitions(monthly, f"{out}/monthly", ["month"])
+        sales = valid_sales(normalize_lines(spread(batch))).withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            _update_months(sales, batch_id, out)
+        finally:
+            sales.unpersist()
     return handle
 
 
+def _update_months(sales: DataFrame, batch_id: int, out: str) -> None:
+    """Store one batch's partial KPIs and keys, then rebuild the months it touched."""
+    months = [r["month"] for r in sales.select("month").distinct().collect()]
+    if not months:
+        return
+    _overwrite_partitions(sales.groupBy("month", "batch_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")), f"{out}/state/totals",
+        ["month", "batch_id"])
+    _overwrite_partitions(sales.select("month", "batch_id", "invoice").distinct(),
+                          f"{out}/state/invoices", ["month", "batch_id"])
+    _overwrite_partitions(sales.where(F.col("customer_id").isNotNull())
+                          .select("month", "batch_id", "customer_id").distinct(),
+                          f"{out}/state/customers", ["month", "batch_id"])
+    spark = sales.sparkSession
+    touched = F.col("month").isin(months)
+    state = lambda name, cols: (spark.read.schema(f"{cols}, month date, batch_id int")
+                                .parquet(f"{out}/state/{name}").where(touched))
+    totals = (state("totals", "lines bigint, revenue decimal(38,3)").groupBy("month")
+              .agg(F.sum("lines").cast("long").alias("lines"),
+                   F.sum("revenue").cast("decimal(38,3)").alias("revenue")))
+    orders = (state("invoices", "invoice string").groupBy("month")
+              .agg(F.count_distinct("invoice").alias("orders")))
+    customers = (state("customers", "customer_id bigint").groupBy("month")
+                 .agg(F.count_distinct("customer_id").alias("customers")))
+    joined = totals.join(orders, "month").join(customers, "month", "left")
+    monthly = joined.select("month", "lines", "orders", "revenue",
+                            F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))
+    _overwrite_partitions(monthly, f"{out}/monthly", ["month"])
+
+
 def stream_monthly_kpis(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the monthly KPI stream over everything available; return the published table."""
@@ -112,11 +120,14 @@ def stream_monthly_kpis(spark: SparkSession, root: str, out: str | None = None,
 def export_batch(out: str):
     """foreachBatch handler writing typed lines and quarantined rows per batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = exports.parse_export_rows(batch).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(exports.good_lines(parsed).withColumn("batch_id", F.lit(batch_id)),
-                              f"{out}/lines", ["batch_id"])
-        _overwrite_partitions(exports.quarantine(parsed).withColumn("batch_id", F.lit(batch_id)),
-                              f"{out}/quarantine", ["batch_id"])
+        parsed = exports.parse_export_rows(spread(batch)).persist()
+        try:
+            _overwrite_partitions(exports.good_lines(parsed).withColumn("batch_id", F.lit(batch_id)),
+                                  f"{out}/lines", ["batch_id"])
+            _overwrite_partitions(exports.quarantine(parsed).withColumn("batch_id", F.lit(batch_id)),
+                                  f"{out}/quarantine", ["batch_id"])
+        finally:
+            parsed.unpersist()
     return handle
 
 
