@@ -80,13 +80,14 @@ def _update_months(sales: DataFrame, batch_id: int, out: str) -> None:
     months = [r["month"] for r in sales.select("month").distinct().collect()]
     if not months:
         return
+    # One row per month, and key sets clustered by month: a few files per folder.
     _overwrite_partitions(sales.groupBy("month", "batch_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")), f"{out}/state/totals",
-        ["month", "batch_id"])
-    _overwrite_partitions(sales.select("month", "batch_id", "invoice").distinct(),
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")).coalesce(1),
+        f"{out}/state/totals", ["month", "batch_id"])
+    _overwrite_partitions(sales.select("month", "batch_id", "invoice").distinct().repartition("month"),
                           f"{out}/state/invoices", ["month", "batch_id"])
     _overwrite_partitions(sales.where(F.col("customer_id").isNotNull())
-                          .select("month", "batch_id", "customer_id").distinct(),
+                          .select("month", "batch_id", "customer_id").distinct().repartition("month"),
                           f"{out}/state/customers", ["month", "batch_id"])
     spark = sales.sparkSession
     touched = F.col("month").isin(months)
@@ -102,7 +103,7 @@ def _update_months(sales: DataFrame, batch_id: int, out: str) -> None:
     joined = totals.join(orders, "month").join(customers, "month", "left")
     monthly = joined.select("month", "lines", "orders", "revenue",
                             F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))
-    _overwrite_partitions(monthly, f"{out}/monthly", ["month"])
+    _overwrite_partitions(monthly.coalesce(1), f"{out}/monthly", ["month"])
 
 
 def stream_monthly_kpis(spark: SparkSession, root: str, out: str | None = None,
