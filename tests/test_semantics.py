@@ -134,3 +134,23 @@ def test_models_learn_planted_churn(spark):
     for model in (churn.fit_logistic(train), churn.fit_forest(train, num_trees=20)):
         auc = churn.roc_auc(churn.score(model, test)).collect()[0]["auc"]
         assert auc > 0.95
+
+
+def test_cube_filter_and_retention_matrix(tiny):
+    cube = business.kpi_cube(clean.valid_sales(tiny), where=F.col("country") == "UK")
+    total = cube.where("grouping_level = 7").collect()[0]
+    assert (total["orders"], total["revenue"]) == (4, Decimal("170.000"))
+    matrix = {r["cohort_month"]: r for r in retention.retention_matrix(
+        retention.cohort_retention(clean.known_sales(tiny))).collect()}
+    dec, jan = matrix[dt.date(2009, 12, 1)], matrix[dt.date(2010, 1, 1)]
+    assert [dec[f"p{i}"] for i in range(4)] == [1.0, 0.0, 0.0, 1.0] and dec["p4"] is None
+    assert [jan[f"p{i}"] for i in range(3)] == [1.0, 0.5, 0.0] and jan["p3"] is None
+
+
+def test_itemset_rules_match_pair_rules(tiny):
+    bk = basket.baskets(clean.valid_sales(tiny))
+    longer = {(tuple(r["antecedent"]), r["consequent"]): r for r in basket.itemset_rules(bk, 1 / 6).collect()}
+    pairs = {(r["antecedent"], r["consequent"]): r for r in basket.association_rules(bk, 1).collect()}
+    for (a, c), r in pairs.items():
+        assert longer[((a,), c)]["lift"] == pytest.approx(r["lift"])
+        assert longer[((a,), c)]["confidence"] == pytest.approx(r["confidence"])

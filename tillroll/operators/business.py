@@ -249,7 +249,8 @@ def return_rates(sales: DataFrame, returns: DataFrame, by: str = "stock_code") -
     ).withColumn("unit_return_rate", ratio(F.col("returned_units"), F.nullif(F.col("sold_units"), F.lit(0))))
 
 
-def kpi_cube(sales: DataFrame, dims: Sequence[str] = ("country", "month", "customer_type")) -> DataFrame:
+def kpi_cube(sales: DataFrame, dims: Sequence[str] = ("country", "month", "customer_type"),
+             where: Column | str | None = None) -> DataFrame:
     """KPIs for every combination of ``dims`` with all subtotals.
 
     ``grouping_level`` has bit ``2**(len(dims)-1-i)`` set when dimension ``i`` is
@@ -257,6 +258,8 @@ def kpi_cube(sales: DataFrame, dims: Sequence[str] = ("country", "month", "custo
     never summed from finer cells -- over the order-grain pre-aggregate.
     """
     prepared = sales.withColumn("customer_type", customer_type())
+    if where is not None:
+        prepared = prepared.where(where)
     grain = _order_grain(prepared, list(dims))
     cube = grain.cube(*dims).agg(
         F.grouping_id(*dims).cast("int").alias("grouping_level"),

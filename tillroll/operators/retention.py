@@ -70,6 +70,17 @@ def cohort_retention(customer_sales: DataFrame, max_period: int = 12,
     )
 
 
+def retention_matrix(cells: DataFrame, max_period: int = 12) -> DataFrame:
+    """Cohort x period display of retention: one row per cohort, columns p0..pN.
+
+    The period values are listed up front, so the pivot needs no extra pass to
+    discover them; unobserved cells stay null, observed empty ones are 0.
+    """
+    periods = list(range(max_period + 1))
+    wide = cells.groupBy("cohort_month", "cohort_size").pivot("period", periods).agg(F.first("retention"))
+    return wide.select("cohort_month", "cohort_size", *[F.col(str(p)).alias(f"p{p}") for p in periods])
+
+
 def retention_curve(retention: DataFrame, first_month: Column, last_month: Column,
                     last_partial: Column) -> DataFrame:
     """Size-weighted retention per period, without the left-truncated first cohort
