@@ -10,7 +10,7 @@ from tillroll.operators import churn as ops
 from tillroll.operators.clean import known_sales, normalize_lines
 from tillroll.plans import churn
 from tillroll.sources.tables import read_invoice_lines
-from oracle import assert_matches_sql, duckdb_result
+from sqlcheck import assert_matches_sql, duckdb_result
 from conftest import DATA_DIR
 
 MID_ROOT = os.path.join(DATA_DIR, "sf0.01")

@@ -3,7 +3,7 @@
 import pytest
 
 from tillroll.plans import customers
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
 CASES = [
     (customers.rfm_segment_summary, customers.RFM_SEGMENT_SUMMARY_SQL),
@@ -33,7 +33,7 @@ def test_rfm_segmentation_written_table(spark, request, which, tmp_path):
 
 
 def test_approx_gaps_within_rank_error(spark, small_root):
-    from oracle import duckdb_result
+    from sqlcheck import duckdb_result
     approx = customers.repurchase_gaps_approx(spark, small_root).collect()[0]
     _, rows = duckdb_result(customers.REPURCHASE_GAPS_SQL, small_root)
     exact = rows[0]

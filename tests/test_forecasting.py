@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import forecast
 from tillroll.plans import forecasting
-from oracle import assert_matches_sql, duckdb_result
+from sqlcheck import assert_matches_sql, duckdb_result
 
 CASES = [
     (forecasting.seasonal_decompose, forecasting.SEASONAL_DECOMPOSE_SQL),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import loading, sales
 from tillroll.sources import exports
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
 
 @pytest.mark.parametrize("which", ["small_root", "odd_root"])

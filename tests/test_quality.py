@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import clean
 from tillroll.plans import quality
-from oracle import assert_matches_sql, duckdb_result
+from sqlcheck import assert_matches_sql, duckdb_result
 
 CASES = [
     (quality.profile_columns, quality.PROFILE_COLUMNS_SQL),

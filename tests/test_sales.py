@@ -3,7 +3,7 @@
 import pytest
 
 from tillroll.plans import sales
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
 CASES = [
     (sales.kpi_summary, sales.KPI_SUMMARY_SQL),

@@ -7,7 +7,7 @@ import pytest
 
 from tillroll.plans import loading, quality, sales
 from tillroll.streaming import jobs
-from oracle import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
 MONTHLY_KPIS_SQL = jobs.STREAM_MONTHLY_KPIS_SQL
 
