@@ -102,7 +102,8 @@ def test_sales_forecast_job_writes_forecasts(spark, small_root, tmp_path):
     result = forecasting.sales_forecast_job(spark, small_root, out=out).collect()
     assert sorted(r["method"] for r in result) == ["linear", "seasonal_naive", "smoothing"]
     assert sum(r["is_best"] for r in result) == 1
-    written = spark.read.parquet(f"{out}/forecasts")
+    from tillroll.sources.sinks import read_latest
+    written = read_latest(spark, f"{out}/forecasts")
     assert written.count() == 18
     monthly = {r["month"]: float(r["revenue"]) for r in
                forecast.monthly_series(__import__("tillroll.plans.common", fromlist=["x"]).sales(spark, small_root), [])

@@ -33,7 +33,8 @@ def test_clean_and_split_writes_three_tables(spark, request, which, tmp_path):
     before = os.listdir(root)
     out = str(tmp_path / "split")
     assert_matches_sql(quality.clean_and_split(spark, root, out=out), quality.CLEAN_AND_SPLIT_SQL, root)
-    assert sorted(d for d in os.listdir(out) if d.startswith("table=")) == [
+    (version,) = [d for d in os.listdir(out) if d.startswith("version=")]
+    assert sorted(d for d in os.listdir(os.path.join(out, version)) if d.startswith("table=")) == [
         "table=customer_sales", "table=returns", "table=sales"]
     assert os.listdir(root) == before
 
@@ -44,8 +45,11 @@ def test_publish_clean_tables_by_month_and_rerun(spark, odd_root, tmp_path):
     assert_matches_sql(first, quality.PUBLISH_CLEAN_TABLES_SQL, odd_root)
     again = quality.publish_clean_tables(spark, odd_root, out=out)
     assert_matches_sql(again, quality.PUBLISH_CLEAN_TABLES_SQL, odd_root)
-    assert any(d.startswith("month=") for d in os.listdir(os.path.join(out, "table=sales")))
-    one_month = spark.read.parquet(os.path.join(out, "table=sales")).where(F.col("month") == "2023-03-01")
+    from tillroll.sources.sinks import latest_version, versions
+    assert len(versions(spark, out)) == 2
+    latest = latest_version(spark, out).replace("file:", "")
+    assert any(d.startswith("month=") for d in os.listdir(os.path.join(latest, "table=sales")))
+    one_month = spark.read.parquet(os.path.join(latest, "table=sales")).where(F.col("month") == "2023-03-01")
     assert "PartitionFilters: [isnotnull(month" in one_month._jdf.queryExecution().executedPlan().toString()
 
 
@@ -75,7 +79,8 @@ def test_cache_raw_lines_round_trip_and_reuse(spark, odd_root, tmp_path):
     out = str(tmp_path / "cache")
     first = quality.cache_raw_lines(spark, odd_root, out=out)
     assert_matches_sql(first, quality.CACHE_RAW_LINES_SQL, odd_root)
-    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    (version,) = os.listdir(out)
+    assert os.path.exists(os.path.join(out, version, "_SUCCESS"))
     from tillroll import schema
     from tillroll.sources.text_cache import cached_text_copy
 
@@ -90,12 +95,13 @@ def test_incomplete_cache_is_rebuilt(spark, small_root, tmp_path):
     from tillroll import schema
     from tillroll.sources.text_cache import cached_text_copy
     out = str(tmp_path / "partial")
-    os.makedirs(out)
-    with open(os.path.join(out, "part-00000.csv"), "w") as fh:
+    stopped = os.path.join(out, "version=20000101T000000000-stopped")
+    os.makedirs(stopped)
+    with open(os.path.join(stopped, "part-00000.csv"), "w") as fh:
         fh.write("invoice,stock_code\n1,broken")  # made up: a copy cut short by a stop
     rows, written = cached_text_copy(spark, out, schema.INVOICE_LINES,
                                      lambda: spark.read.parquet(os.path.join(small_root, "invoice_lines.parquet")))
-    assert written
+    assert written and os.path.exists(os.path.join(stopped, "part-00000.csv"))
     assert_matches_sql(rows, quality.CACHE_RAW_LINES_SQL, small_root)
 
 

@@ -35,13 +35,13 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("root", help="folder holding the input tables")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
-    parser.add_argument("--out", default=None, help="write the result here as Parquet")
+    parser.add_argument("--out", default=None, help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -83,12 +83,15 @@ FROM s
 def register_clean_tables(spark: SparkSession, root: str, published: str | None = None) -> dict[str, DataFrame]:
     """Register ``sales``, ``customer_sales`` and ``returns`` as temporary views.
 
-    With ``published`` (a folder written by the publish job) the views read the
-    published tables, so month filters prune folders; otherwise they are lazy
+    With ``published`` (a folder written by the publish job) the views read its
+    newest version, so month filters prune folders; otherwise they are lazy
     views over the cleaned raw lines.
     """
     if published:
-        tables = {t: spark.read.parquet(f"{published.rstrip('/')}/table={t}") for t in clean.PURPOSE_TABLES}
+        from tillroll.sources.publish import published_tables
+        from tillroll.sources.sinks import latest_version
+
+        tables = published_tables(spark, latest_version(spark, published))
     else:
         lines = common.lines(spark, root)
         tables = {"sales": clean.valid_sales(lines), "customer_sales": clean.known_sales(lines),

@@ -12,23 +12,30 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.clean import PURPOSE_TABLES, tag_by_purpose
 from tillroll.schema import CLEAN_COLUMNS
-from tillroll.sources.sinks import refuse_raw_zone, write_table
+from tillroll.sources.sinks import refuse_raw_zone, write_version
 
 
 def publish_tables(lines: DataFrame, out: str, raw_root: str | None = None) -> dict[str, DataFrame]:
     """Write ``sales``, ``customer_sales`` and ``returns`` under ``out``.
 
     ``lines`` are normalised raw lines.  One pass tags every line with its
-    tables and writes them partitioned by (table, month); each table is then a
-    folder of its own, ``out/table=<name>``.  A rerun replaces the earlier
-    output.  A target inside ``raw_root`` is refused before anything is written.
+    tables and writes them partitioned by (table, month) into a new version
+    folder; each table is then a folder of its own, ``<version>/table=<name>``.
+    A rerun publishes a newer version, which readers take instead of the
+    earlier one.  A target inside ``raw_root`` is refused before anything is
+    written.
     """
     spark = lines.sparkSession
     refuse_raw_zone(spark, out, raw_root)
     tagged = tag_by_purpose(lines.select(*CLEAN_COLUMNS))
-    write_table(tagged, out, partition_by=["table", "month"], sort_within=["customer_id", "invoice_ts"],
-                raw_root=raw_root)
-    return {t: spark.read.parquet(f"{out.rstrip('/')}/table={t}") for t in PURPOSE_TABLES}
+    version = write_version(tagged, out, partition_by=["table", "month"],
+                            sort_within=["customer_id", "invoice_ts"], raw_root=raw_root)
+    return published_tables(spark, version)
+
+
+def published_tables(spark, version: str) -> dict[str, DataFrame]:
+    """The three tables of one published version folder."""
+    return {t: spark.read.parquet(f"{version.rstrip('/')}/table={t}") for t in PURPOSE_TABLES}
 
 
 def publish_report(published: str | DataFrame, spark=None) -> DataFrame:

@@ -1,19 +1,27 @@
-"""Writing tables, and the raw-zone guard.
-
-Outputs are written with ``overwrite``, so a rerun replaces what an earlier run
-left instead of adding to it, and are read back so a job returns exactly what
-it wrote (which also cuts the lineage of long plans).
+"""Writing tables without ever deleting, and the raw-zone guard.
+
+A job never removes or overwrites a folder it is pointed at.  Every write goes
+into a fresh version folder, ``<path>/version=<time>-<id>``; the committer's
+``_SUCCESS`` marker makes a version complete, and readers take the newest
+complete version.  A rerun therefore supersedes the earlier output instead of
+adding to it, an interrupted write is never read, and nothing outside the new
+folder is touched.  Old versions stay until the owner of the storage prunes
+them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION = "version="
+
 
-def _qualified(spark: SparkSession, path: str):
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -21,14 +29,14 @@ def _qualified(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, qualified = _qualified(spark, path)
+    fs, qualified = _fs(spark, path)
     return bool(fs.exists(qualified))
 
 
 def is_inside(spark: SparkSession, path: str, root: str) -> bool:
     """True when ``path`` is ``root`` or lies below it (after qualifying both)."""
-    _, p = _qualified(spark, path)
-    _, r = _qualified(spark, root)
+    _, p = _fs(spark, path)
+    _, r = _fs(spark, root)
     child, parent = p.toString().rstrip("/"), r.toString().rstrip("/")
     return child == parent or child.startswith(parent + "/")
 
@@ -39,9 +47,34 @@ def refuse_raw_zone(spark: SparkSession, target: str, raw_root: str | None) -> N
         raise ValueError(f"refusing to write {target}: it lies inside the raw input root {raw_root}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_within: Sequence[str] = (), raw_root: str | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the table read back."""
+def new_version_id() -> str:
+    """Sortable by time, unique across concurrent writers."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}-" + uuid.uuid4().hex[:8]
+
+
+def versions(spark: SparkSession, path: str, complete: bool = True) -> list[str]:
+    """Version folders under ``path``, oldest first (only complete ones by default)."""
+    fs, qualified = _fs(spark, path)
+    if not fs.exists(qualified):
+        return []
+    found = []
+    for status in fs.listStatus(qualified):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION):
+            folder = status.getPath().toString()
+            if not complete or fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(folder)
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    found = versions(spark, path)
+    return found[-1] if found else None
+
+
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_within: Sequence[str] = (),
+                  raw_root: str | None = None, fmt: str = "parquet", options: dict | None = None) -> str:
+    """Write ``df`` into a new version folder under ``path`` and return that folder."""
     spark = df.sparkSession
     refuse_raw_zone(spark, path, raw_root)
     out = df
@@ -52,11 +85,27 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         # lookup skip the other files of the month.
         out = out.repartitionByRange(*partition_by, *sort_within).sortWithinPartitions(
             *partition_by, *sort_within)
-    writer = out.write.mode("overwrite")
+    target = f"{path.rstrip('/')}/{VERSION}{new_version_id()}"
+    writer = out.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
+    writer.save(target)
+    return target
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`write_table`."""
+    latest = latest_version(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(latest)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                sort_within: Sequence[str] = (), raw_root: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet version under ``path`` and return it read back."""
+    target = write_version(df, path, partition_by, sort_within, raw_root)
+    return df.sparkSession.read.parquet(target)
 
 
 def export_rules(rules: DataFrame, out: str, k: int = 100, raw_root: str | None = None) -> DataFrame:
@@ -68,6 +117,6 @@ def export_rules(rules: DataFrame, out: str, k: int = 100, raw_root: str | None
     written = write_table(rules, f"{out}/rules", raw_root=raw_root)
     order = [F.col("lift").desc(), F.col("pair_count").desc(), F.col("antecedent").asc(),
              F.col("consequent").asc()]
-    (written.orderBy(*order).limit(k).coalesce(1).write.mode("overwrite")
-     .option("header", "true").csv(f"{out}/top_rules"))
+    write_version(written.orderBy(*order).limit(k).coalesce(1), f"{out}/top_rules", raw_root=raw_root,
+                  fmt="csv", options={"header": "true"})
     return written

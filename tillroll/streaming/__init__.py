@@ -2,6 +2,7 @@
 
 Each job keeps its progress in a checkpoint folder, so a stopped job restarts
 where it left off, and writes through an exactly-once path: the Parquet file
-sink (which records committed files in its metadata log) or per-batch folders
-keyed by the batch id (a replayed batch overwrites its own folder).
+sink (which records committed files in its metadata log) or per-attempt
+folders with a commit record (readers use only committed attempts).  Nothing is
+ever deleted or overwritten.
 """

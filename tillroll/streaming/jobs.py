@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType
 
 from tillroll import schema
 from tillroll.operators.clean import normalize_lines, tag_by_purpose, valid_sales
 from tillroll.schema import CLEAN_COLUMNS
 from tillroll.session import job_dir
 from tillroll.sources import exports
-from tillroll.sources.sinks import refuse_raw_zone
+from tillroll.sources.sinks import path_exists, refuse_raw_zone
 from tillroll.sources.tables import read_stream, spread, table_path
 
 
@@ -52,58 +52,90 @@ def stream_clean_split(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(f"{base}/tables").select("table", *CLEAN_COLUMNS)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
+def _committed(spark: SparkSession, out: str) -> DataFrame:
+    """(batch_id, attempt) of every batch whose writes finished."""
+    return spark.read.schema("batch_id long, attempt string").parquet(f"{out}/state/commits")
+
+
+def _append(df: DataFrame, path: str, cols: list[str]) -> None:
+    df.write.mode("append").partitionBy(*cols).parquet(path)
 
 
 def monthly_kpi_batch(out: str):
     """foreachBatch handler keeping exact monthly KPIs.
 
-    Per batch it stores partial line counts and revenue and the distinct
-    (month, invoice) and (month, customer) keys in folders keyed by month and
-    batch id, then recomputes only the months the batch touched.  A replayed
-    batch overwrites its own folders, so a restart never counts a row twice; a
-    late row lands in the folder of its own month.
+    Per batch it appends, under a fresh (batch_id, attempt) folder, the partial
+    line counts and revenue per month and the distinct (month, invoice) and
+    (month, customer) keys, then the KPIs of the months the batch touched, and
+    finally a commit record.  Readers use only committed attempts, so a batch
+    replayed after a stop neither counts twice nor needs anything deleted; a
+    batch already committed is skipped.  A late row lands in its own month.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sales = valid_sales(normalize_lines(spread(batch))).withColumn("batch_id", F.lit(batch_id)).persist()
+        spark = batch.sparkSession
+        if path_exists(spark, f"{out}/state/commits") and \
+                _committed(spark, out).where(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        attempt = uuid.uuid4().hex
+        sales = valid_sales(normalize_lines(spread(batch))).persist()
         try:
-            _update_months(sales, batch_id, out)
+            _update_months(sales, batch_id, attempt, out)
         finally:
             sales.unpersist()
+        spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").coalesce(1) \
+            .write.mode("append").parquet(f"{out}/state/commits")
     return handle
 
 
-def _update_months(sales: DataFrame, batch_id: int, out: str) -> None:
-    """Store one batch's partial KPIs and keys, then rebuild the months it touched."""
+def _update_months(sales: DataFrame, batch_id: int, attempt: str, out: str) -> None:
+    """Store one batch's partial KPIs and keys, then the KPIs of the months it touched."""
+    spark = sales.sparkSession
     months = [r["month"] for r in sales.select("month").distinct().collect()]
     if not months:
         return
+    tag = lambda df: df.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+    keys = ["batch_id", "attempt"]
     # One row per month, and key sets clustered by month: a few files per folder.
-    _overwrite_partitions(sales.groupBy("month", "batch_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")).coalesce(1),
-        f"{out}/state/totals", ["month", "batch_id"])
-    _overwrite_partitions(sales.select("month", "batch_id", "invoice").distinct().repartition("month"),
-                          f"{out}/state/invoices", ["month", "batch_id"])
-    _overwrite_partitions(sales.where(F.col("customer_id").isNotNull())
-                          .select("month", "batch_id", "customer_id").distinct().repartition("month"),
-                          f"{out}/state/customers", ["month", "batch_id"])
-    spark = sales.sparkSession
+    _append(tag(sales.groupBy("month").agg(F.count(F.lit(1)).alias("lines"),
+                                           F.sum("amount").cast("decimal(38,3)").alias("revenue"))).coalesce(1),
+            f"{out}/state/totals", keys)
+    _append(tag(sales.select("month", "invoice").distinct().repartition("month")), f"{out}/state/invoices", keys)
+    _append(tag(sales.where(F.col("customer_id").isNotNull()).select("month", "customer_id").distinct()
+                .repartition("month")), f"{out}/state/customers", keys)
     touched = F.col("month").isin(months)
-    state = lambda name, cols: (spark.read.schema(f"{cols}, month date, batch_id int")
-                                .parquet(f"{out}/state/{name}").where(touched))
-    totals = (state("totals", "lines bigint, revenue decimal(38,3)").groupBy("month")
+    valid = None
+    if path_exists(spark, f"{out}/state/commits"):
+        valid = _committed(spark, out).select("batch_id", "attempt").union(
+            spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string"))
+    else:
+        valid = spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+
+    def state(name: str, cols: str) -> DataFrame:
+        rows = (spark.read.schema(f"{cols}, batch_id long, attempt string")
+                .parquet(f"{out}/state/{name}").where(touched))
+        return rows.join(F.broadcast(valid), keys, "left_semi")
+
+    totals = (state("totals", "month date, lines bigint, revenue decimal(38,3)").groupBy("month")
               .agg(F.sum("lines").cast("long").alias("lines"),
                    F.sum("revenue").cast("decimal(38,3)").alias("revenue")))
-    orders = (state("invoices", "invoice string").groupBy("month")
+    orders = (state("invoices", "month date, invoice string").groupBy("month")
               .agg(F.count_distinct("invoice").alias("orders")))
-    customers = (state("customers", "customer_id bigint").groupBy("month")
+    customers = (state("customers", "month date, customer_id bigint").groupBy("month")
                  .agg(F.count_distinct("customer_id").alias("customers")))
-    joined = totals.join(orders, "month").join(customers, "month", "left")
-    monthly = joined.select("month", "lines", "orders", "revenue",
-                            F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))
-    _overwrite_partitions(monthly.coalesce(1), f"{out}/monthly", ["month"])
+    monthly = (totals.join(orders, "month").join(customers, "month", "left")
+               .select("month", "lines", "orders", "revenue",
+                       F.coalesce("customers", F.lit(0)).cast("long").alias("customers")))
+    _append(tag(monthly).coalesce(1), f"{out}/monthly", keys)
+
+
+def published_monthly(spark: SparkSession, out: str) -> DataFrame:
+    """The newest committed KPI row of every month."""
+    rows = (spark.read.schema("month date, lines bigint, orders bigint, revenue decimal(38,3), customers bigint, "
+                              "batch_id long, attempt string").parquet(f"{out}/monthly")
+            .join(_committed(spark, out), ["batch_id", "attempt"], "left_semi"))
+    latest = Window.partitionBy("month").orderBy(F.col("batch_id").desc())
+    return (rows.withColumn("_n", F.row_number().over(latest)).where("_n = 1")
+            .select("month", "lines", "orders", "revenue", "customers"))
 
 
 def stream_monthly_kpis(spark: SparkSession, root: str, out: str | None = None,
@@ -115,37 +147,30 @@ def stream_monthly_kpis(spark: SparkSession, root: str, out: str | None = None,
     query = (stream.writeStream.foreachBatch(monthly_kpi_batch(base))
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(f"{base}/monthly").select("month", "lines", "orders", "revenue", "customers")
-
-
-def export_batch(out: str):
-    """foreachBatch handler writing typed lines and quarantined rows per batch id."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = exports.parse_export_rows(spread(batch)).persist()
-        try:
-            _overwrite_partitions(exports.good_lines(parsed).withColumn("batch_id", F.lit(batch_id)),
-                                  f"{out}/lines", ["batch_id"])
-            _overwrite_partitions(exports.quarantine(parsed).withColumn("batch_id", F.lit(batch_id)),
-                                  f"{out}/quarantine", ["batch_id"])
-        finally:
-            parsed.unpersist()
-    return handle
+    return published_monthly(spark, base)
 
 
 def stream_ingest_exports(spark: SparkSession, root: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest export rows as workbooks arrive; return one row per export row written."""
+    """Ingest export rows as workbooks arrive, through the exactly-once file sink.
+
+    Typed good lines land in ``rows/kind=lines`` and rejected rows with their
+    status in ``rows/kind=quarantine``; the sink's log records which files each
+    batch committed, so a restart resumes without writing a row twice.
+    Returns one row per export row, read through the sink's log.
+    """
     base = out or _folder(spark, "export_rows", root)
     refuse_raw_zone(spark, base, root)
     stream = read_stream(spark, root, "export_rows", schema.EXPORT_ROWS, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(export_batch(base))
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    parsed = exports.parse_export_rows(stream).withColumn(
+        "kind", F.when(F.col("status") == "ok", F.lit("lines")).otherwise(F.lit("quarantine")))
+    query = (parsed.writeStream.format("parquet").partitionBy("kind")
+             .option("path", f"{base}/rows").option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(availableNow=True).start())
     _run(query)
-    empty = exports.parse_export_rows(spark.createDataFrame([], schema.EXPORT_ROWS))
-    read = lambda name, part: (spark.read.schema(part.schema.add("batch_id", IntegerType()))
-                               .parquet(f"{base}/{name}").drop("batch_id"))
-    lines = read("lines", exports.good_lines(empty))
-    rejected = read("quarantine", exports.quarantine(empty))
+    written = spark.read.parquet(f"{base}/rows")
+    lines = exports.good_lines(written.where(F.col("kind") == "lines"))
+    rejected = exports.quarantine(written.where(F.col("kind") == "quarantine"))
     return exports.as_status_rows(lines, rejected)
 
 
