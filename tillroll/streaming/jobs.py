@@ -18,8 +18,13 @@ from tillroll.sources.sinks import path_exists, refuse_raw_zone
 from tillroll.sources.tables import read_stream, spread, table_path
 
 
+# Part of each default stream folder's name: a change of output layout starts a
+# new folder instead of resuming a checkpoint written for the old one.
+LAYOUT = "commits-1"
+
+
 def _folder(spark: SparkSession, job: str, root: str) -> str:
-    key = hashlib.sha1(table_path(root, job).encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1(f"{LAYOUT}:{table_path(root, job)}".encode("utf-8")).hexdigest()[:16]
     return job_dir(spark, "streams", f"{job}-{key}")
 
 
