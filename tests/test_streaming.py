@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tillroll.plans import loading, quality, sales
+from tillroll.plans import loading, quality
 from tillroll.streaming import jobs
 from sqlcheck import assert_matches_sql
 

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import ratio
 
 def _month() -> Column:
     return F.expr("INTERVAL 1 MONTH")
