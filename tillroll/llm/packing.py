@@ -103,9 +103,9 @@ def patterns(counts: dict[int, int], room: int = BINS) -> list[tuple[dict[int, i
         row = inverse[out] / step[out]
         inverse -= np.outer(step, row)
         inverse[out] = row
-        if turn % 64 == 0:  # updates add up rounding errors
-            inverse = np.linalg.inv(columns)
-    uses = np.floor(np.linalg.solve(columns, need) + 1e-6).clip(0).astype(int)
+        if turn % 32 == 0:  # updates add up rounding errors; a step of Newton's method takes them out
+            inverse = 2 * inverse - inverse @ columns @ inverse
+    uses = np.floor(inverse @ need + 1e-6).clip(0).astype(int)
     while (over := columns @ uses - need).max() > 0.5:  # a rounding error took one use too many
         uses[np.argmax(columns[int(np.argmax(over))] * (uses > 0))] -= 1
     found = Counter()
