@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.ranking import exact_percentiles, ntile_of_rank, rank_rows
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 7, 50, 10_000])
-def test_rank_and_running_sum_match_sorted_order(spark, rows_per_bucket):
-    rng = random.Random(rows_per_bucket)
+@pytest.mark.parametrize("buckets", [1, 3, 40, 500])
+def test_rank_and_running_sum_match_sorted_order(spark, buckets):
+    rng = random.Random(buckets)
     # Heavy ties in the leading key, broken by a unique id, like frequency then customer_id.
     data = [(i, rng.choice([1, 1, 1, 2, 3, 5]), Decimal(rng.randint(0, 10_000)) / 100) for i in range(600)]
     df = spark.createDataFrame(data, "id bigint, freq int, spend decimal(18,2)").repartition(5)
     ranked = rank_rows(df, [F.col("freq"), -F.col("spend"), F.col("id")], sums=["spend"],
-                       rows_per_bucket=rows_per_bucket)
+                       buckets=buckets)
     got = sorted(ranked.df.select("rank", "id", "cum_spend").collect())
     order = sorted(data, key=lambda r: (r[1], -r[2], r[0]))
     running = Decimal(0)
@@ -46,7 +46,7 @@ def test_exact_percentiles_property(spark, values, bucket):
     df = spark.createDataFrame([(v,) for v in values], "v int")
     import tillroll.functions.ranking as ranking
     original = ranking.rank_rows
-    ranking.rank_rows = lambda *a, **k: original(*a, **{**k, "rows_per_bucket": bucket})
+    ranking.rank_rows = lambda *a, **k: original(*a, **{**k, "buckets": bucket})
     try:
         n, got = exact_percentiles(df, "v", [0.0, 0.1, 0.5, 0.9, 1.0])
     finally:

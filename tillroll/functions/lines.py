@@ -14,10 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: What surrounds text that was typed or pasted: spaces, tabs, line breaks and no-break spaces.
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
+
+
+def trimmed(col: str | Column) -> Column:
+    """Text without white space around it."""
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
+
+
 def clean_text(col: str | Column) -> Column:
-    """Trim surrounding spaces; text empty after trimming becomes null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.nullif(F.trim(c), F.lit(""))
+    """Trim surrounding white space; text empty after trimming becomes null."""
+    return F.nullif(trimmed(col), F.lit(""))
 
 
 def is_cancelled() -> Column:

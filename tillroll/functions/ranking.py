@@ -27,7 +27,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.session import checkpointed
 
 KEY = "_rank_key"
 BUCKET = "_rank_bucket"
@@ -64,25 +64,24 @@ def rank_rows(
     sums: Sequence[str] = (),
     *,
     rank_col: str = "rank",
-    rows_per_bucket: int = 200_000,
-    max_buckets: int = 512,
+    buckets: int | None = None,
     seed: int = 7,
 ) -> Ranked:
     """Add ``rank_col`` (1..N in ascending ``order``) and ``cum_<c>`` running sums.
 
     ``order`` lists ascending sort expressions; negate a numeric column to sort it
     descending.  ``sums`` names numeric columns whose inclusive running totals are
-    wanted.  Returns the ranked DataFrame with the row count and the column totals.
+    wanted.  ``buckets`` is the number of ranges ranked side by side, as many as there
+    are shuffle partitions by default.  Returns the ranked DataFrame with the row count and the column totals.
     """
-    shared_dir(df.sparkSession)
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    base = df.withColumn(KEY, key).checkpoint(eager=True)
+    base = checkpointed(df.withColumn(KEY, key))
     n = base.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    if buckets > 1:
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if buckets > 1 and n:
         fraction = min(1.0, 40.0 * buckets / n)
         sample = [r[0] for r in base.select(KEY).sample(False, fraction, seed).orderBy(KEY).collect()]
-        picks = sorted({tuple(sample[(j * len(sample)) // buckets]) for j in range(1, buckets)})
+        picks = sorted({tuple(sample[(j * len(sample)) // buckets]) for j in range(1, buckets) if sample})
         fields = base.schema[KEY].dataType.fields
         bounds = [_literal_key(p, fields) for p in picks]
         bucket_col = _bucket_expr(F.col(KEY), bounds, 0, len(bounds)) if bounds else F.lit(0)

@@ -13,6 +13,7 @@ factor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ def revenue_concentration(customer_sales: DataFrame, cuts: Sequence[int] = (1, 5
     at = {r["rank"]: r["cum_spend"] for r in
           ranked.df.where(F.col("rank").isin(list(set(wanted.values())))).select("rank", "cum_spend").collect()}
     rows = [(float(c), m, m / n, float(at[m]) / float(total) if total else None) for c, m in wanted.items()]
-    reach = (ranked.df.where(F.col("cum_spend") >= F.lit(total) * F.lit(target))
+    reach = (ranked.df.where(F.col("cum_spend") >= F.lit(total * Decimal(str(target))))
              .orderBy("rank").select("rank", "cum_spend").limit(1).collect())
     if reach:
         k, cum = reach[0]["rank"], reach[0]["cum_spend"]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import (
+    trimmed,
     clean_text, is_cancelled, is_valid_sale, line_amount, month_start,
 )
 
@@ -111,7 +112,7 @@ def line_class_rules() -> list[tuple[str, Column]]:
         ("write_off", F.col("quantity") < 0),
         ("adjustment", F.col("price") < 0),
         ("free", F.col("price") == 0),
-        ("service", F.trim(F.col("stock_code")).isin(SERVICE_CODES)),
+        ("service", trimmed("stock_code").isin(SERVICE_CODES)),
         ("anonymous_sale", F.col("customer_id").isNull()),
     ]
 

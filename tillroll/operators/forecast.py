@@ -186,7 +186,7 @@ def monthly_series(sales: DataFrame, keys: Sequence[str] = ("country",), drop_pa
     end = F.col("_last")
     if drop_partial_last:
         end = F.when(F.to_date("_last_ts") < F.last_day("_last"), F.add_months("_last", -1)).otherwise(end)
-    calendar = bounds.select(F.explode(F.sequence("_first", end, _month())).alias("month")).where(
+    calendar = bounds.select(F.explode(F.when(end >= F.col("_first"), F.sequence("_first", end, _month()))).alias("month")).where(
         F.col("month").isNotNull())
     totals = sales.groupBy(*keys, "month").agg(F.sum("amount").cast("decimal(38,3)").alias("revenue"),
                                               F.sum("quantity").cast("long").alias("units"))

@@ -1,4 +1,4 @@
-"""Profiling of raw lines: structure, spread, quality rules, duplicates and grain.
+"""Profiling of raw lines: structure, quality rules, duplicates and grain.
 
 Every profile reads the input in one (or a few) distributed aggregations; only
 one small row per column or rule reaches the driver.
@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import clean_text, is_cancelled, ratio
+from tillroll.functions.lines import clean_text, is_cancelled, ratio, trimmed
 from tillroll.functions.ranking import exact_percentiles
-from tillroll.sources.tables import spread
 
 PERCENTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -57,7 +56,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
     (reading only that column and de-duplicating map-side), which avoids
     expanding every row once per column as a many-distinct aggregate would.
     """
-    df = spread(df)
     stats = df.agg(*_stats_array(df, lambda c: F.lit(0)))
     basic = _column_rows(df, stats, "_unused").drop("_unused")
     distinct = None
@@ -71,25 +69,22 @@ def profile_columns(df: DataFrame) -> DataFrame:
                       "min_value", "max_value")
 
 
-def profile_columns_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """As :func:`profile_columns` with HyperLogLog distinct counts.
+def profile_columns_approx(df: DataFrame, size: int = 14) -> DataFrame:
+    """As :func:`profile_columns` with distinct counts from sketches, in one pass.
 
-    One pass computes everything with ``approx_count_distinct``.  Columns whose
-    estimate is small are then counted exactly -- cheap, because a column with few
-    values aggregates to a few rows per task -- so small counts are exact.
+    A sketch keeps up to ``2 ** size`` values apart, so smaller counts are exact.
+    It leaves out empty text, which is why every value gets a character in front.
     """
-    stats = df.agg(*_stats_array(df, lambda c: F.approx_count_distinct(c, rsd))).collect()[0]
-    small = [c for i, c in enumerate(df.columns) if stats[f"_d{i}"] <= exact_below]
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).collect()[0]
-        exact = {c: row[c] for c in small}
+    def distinct(col: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), col.cast("string")), size))
+
+    stats = df.agg(*_stats_array(df, distinct)).collect()[0]
     total = stats["_rows"]
     rows = []
     for i, c in enumerate(df.columns):
         nulls = total - stats[f"_nn{i}"]
         rows.append((c, df.schema[c].dataType.simpleString(), total, nulls,
-                     nulls / total if total else None, exact.get(c, stats[f"_d{i}"]),
+                     nulls / total if total else None, stats[f"_d{i}"] or 0,
                      stats[f"_min{i}"], stats[f"_max{i}"]))
     return df.sparkSession.createDataFrame(
         rows, "column_name string, data_type string, rows bigint, nulls bigint, null_rate double, "
@@ -172,7 +167,7 @@ def profile_grain(lines: DataFrame) -> DataFrame:
     return lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("invoice").alias("invoices"),
-        F.count_distinct(F.trim("stock_code")).alias("stock_codes"),
+        F.count_distinct(trimmed("stock_code")).alias("stock_codes"),
         F.count_distinct("customer_id").alias("customers"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),

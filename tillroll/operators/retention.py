@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import ratio
 from tillroll.functions.ranking import exact_percentiles
+from tillroll.session import checkpointed
 
 
 def data_bounds(sales: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ GAP_PERCENTILES = [0.25, 0.5, 0.75, 0.9]
 
 def repurchase_gaps(customer_sales: DataFrame, exact: bool = True) -> DataFrame:
     """Count, customers, mean and percentiles of the gaps between orders."""
-    gaps = order_gaps(customer_sales).checkpoint(eager=True)
+    gaps = checkpointed(order_gaps(customer_sales))
     aggs = [F.count(F.lit(1)).alias("gaps"), F.count_distinct("customer_id").alias("customers"),
             F.avg("gap_days").alias("mean")]
     if not exact:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import churn
 from tillroll.plans import common
 from tillroll.plans.common import VALID_SALES_SQL
-from tillroll.session import job_dir
+from tillroll.session import checkpointed, job_dir
 from tillroll.sources.sinks import refuse_raw_zone, write_table
 
 CUTOFF = dt.datetime(2024, 6, 1)
@@ -26,7 +26,7 @@ def _dataset(spark: SparkSession, root: str) -> DataFrame:
     data_end = lines.agg(F.max("invoice_ts")).collect()[0][0]
     features = churn.churn_features(known, CUTOFF)
     labels = churn.churn_labels(known, CUTOFF, HORIZON_DAYS, data_end=data_end)
-    return churn.churn_split(features.join(labels, "customer_id"), TEST_PCT).checkpoint(eager=True)
+    return checkpointed(churn.churn_split(features.join(labels, "customer_id"), TEST_PCT))
 
 
 def churn_features(spark: SparkSession, root: str) -> DataFrame:

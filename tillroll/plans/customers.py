@@ -10,7 +10,7 @@ from tillroll.operators.business import MONEY
 from tillroll.operators.clean import cancelled_lines, valid_sales
 from tillroll.plans import common
 from tillroll.plans.common import CLEAN_LINES_SQL, VALID_SALES_SQL
-from tillroll.session import job_dir
+from tillroll.session import checkpointed, job_dir
 from tillroll.sources.sinks import write_table
 
 
@@ -227,7 +227,7 @@ def retention_and_repeat(spark: SparkSession, root: str) -> DataFrame:
     """Cohort retention matrix and curve, repeat rate and order-count funnel in one
     long table: part, cohort_month, period, step, metric, value."""
     lines = common.lines(spark, root)
-    known = _known(lines).checkpoint(eager=True)
+    known = checkpointed(_known(lines))
     first, last, partial = _bounds(lines)
     cells = retention.cohort_retention(known, 12, last_month=last)
     curve = retention.retention_curve(cells, first, last, partial)

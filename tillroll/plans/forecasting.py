@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import forecast
 from tillroll.plans import common
 from tillroll.plans.common import VALID_SALES_SQL
-from tillroll.session import job_dir
+from tillroll.session import checkpointed, job_dir
 from tillroll.sources.sinks import refuse_raw_zone, write_table
 from tillroll.sources.tables import read_series_history
 
@@ -62,7 +62,7 @@ def forecast_smoothing(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_compare(spark: SparkSession, root: str) -> DataFrame:
     """MAPE of the three methods per series, and each series' winning method."""
-    split = _split(spark, root).checkpoint(eager=True)
+    split = checkpointed(_split(spark, root))
     return forecast.forecast_compare({
         "seasonal_naive": forecast.forecast_seasonal_naive(split, KEYS),
         "linear": forecast.forecast_linear(split, KEYS),
@@ -83,7 +83,7 @@ def sales_forecast_job(spark: SparkSession, root: str, out: str | None = None) -
     monthly = forecast.monthly_series(common.sales(spark, root), [])
     series = monthly.select(F.lit("total").alias("series_id"), "month", F.col("revenue").cast("double").alias("y"))
     split = forecast.holdout_split(forecast.prepare_series(series, KEYS), HORIZON, min_months=HORIZON + 13)
-    split = split.checkpoint(eager=True)
+    split = checkpointed(split)
     methods = {
         "seasonal_naive": forecast.forecast_seasonal_naive(split, KEYS),
         "linear": forecast.forecast_linear(split, KEYS),

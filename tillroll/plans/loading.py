@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import clean
 from tillroll.plans import common
-from tillroll.session import job_dir
+from tillroll.session import checkpointed, job_dir
 from tillroll.sources import exports
-from tillroll.sources.sinks import refuse_raw_zone, write_table
-from tillroll.sources.tables import read_export_rows, spread
+from tillroll.sources.publish import publish_tables, published_tables
+from tillroll.sources.sinks import latest_version, new_version_id, refuse_raw_zone, write_table
+from tillroll.sources.tables import read_export_rows
 
 
 def ingest_export_rows(rows: DataFrame, out: str, raw_root: str | None = None) -> DataFrame:
@@ -22,7 +23,7 @@ def ingest_export_rows(rows: DataFrame, out: str, raw_root: str | None = None) -
     so a rerun after a stop leaves each row written exactly once."""
     spark = rows.sparkSession
     refuse_raw_zone(spark, out, raw_root)
-    parsed = exports.parse_export_rows(rows).checkpoint(eager=True)
+    parsed = checkpointed(exports.parse_export_rows(rows))
     lines = write_table(exports.good_lines(parsed), f"{out}/lines", raw_root=raw_root)
     rejected = write_table(exports.quarantine(parsed), f"{out}/quarantine", raw_root=raw_root)
     return exports.as_status_rows(lines, rejected)
@@ -30,7 +31,7 @@ def ingest_export_rows(rows: DataFrame, out: str, raw_root: str | None = None) -
 
 def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read branch export rows, keep good lines and quarantine rejected rows with a reason."""
-    rows = spread(read_export_rows(spark, root))
+    rows = read_export_rows(spark, root)
     return ingest_export_rows(rows, out or job_dir(spark, "exports"), raw_root=root)
 
 
@@ -80,7 +81,7 @@ FROM s
 """
 
 
-def register_clean_tables(spark: SparkSession, root: str, published: str | None = None) -> dict[str, DataFrame]:
+def register_clean_tables(spark: SparkSession, root: str | None, published: str | None = None) -> dict[str, DataFrame]:
     """Register ``sales``, ``customer_sales`` and ``returns`` as temporary views.
 
     With ``published`` (a folder written by the publish job) the views read its
@@ -88,9 +89,6 @@ def register_clean_tables(spark: SparkSession, root: str, published: str | None
     views over the cleaned raw lines.
     """
     if published:
-        from tillroll.sources.publish import published_tables
-        from tillroll.sources.sinks import latest_version
-
         tables = published_tables(spark, latest_version(spark, published))
     else:
         lines = common.lines(spark, root)
@@ -128,9 +126,20 @@ FROM bought b LEFT JOIN returned r ON r.month = b.month
 RUN_SQL_EXAMPLE_ARGS = {"country": "United Kingdom", "since": "2023-01-01"}
 
 
-def run_sql(spark: SparkSession, root: str) -> DataFrame:
-    """The example parameterised query (CTEs and a join) over the clean tables."""
-    return run_sql_over(spark, RUN_SQL_EXAMPLE, RUN_SQL_EXAMPLE_ARGS, root=root).select(
+def run_sql(spark: SparkSession, root: str, text: str | None = None, args: Mapping | list | None = None,
+            published: str | None = None) -> DataFrame:
+    """Run a parameterised query over the published clean tables.
+
+    ``published`` names a folder of published tables, of which the newest complete
+    version is read; without it the tables are published from the raw lines first.
+    Without ``text`` the example above runs.
+    """
+    if published is None:
+        published = job_dir(spark, "published_for_sql", new_version_id())
+        publish_tables(common.lines(spark, root), published, raw_root=root)
+    if text is not None:
+        return run_sql_over(spark, text, args, published=published)
+    return run_sql_over(spark, RUN_SQL_EXAMPLE, args or RUN_SQL_EXAMPLE_ARGS, published=published).select(
         "month", "orders", F.col("revenue").cast("decimal(38,3)").alias("revenue"),
         F.col("returned_value").cast("decimal(38,3)").alias("returned_value"))
 

@@ -37,6 +37,8 @@ DMY_TS = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
 SERIAL = r"^\d+(\.\d+)?$"
 INTEGER = r"^[+-]?\d+(\.0)?$"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+#: The serial day after 9999-12-31; spreadsheets have no later dates.
+LAST_SERIAL = 2958466
 CUSTOMER = r"^(\d+)(\.0+)?$"
 
 
@@ -51,7 +53,8 @@ def parse_date(text: Column) -> Column:
     dmy = F.try_make_timestamp_ntz(_part(text, DMY_TS, 3), _part(text, DMY_TS, 2), _part(text, DMY_TS, 1),
                                    _part(text, DMY_TS, 4), _part(text, DMY_TS, 5), F.lit(0))
     epoch = F.make_timestamp_ntz(F.lit(1899), F.lit(12), F.lit(30), F.lit(0), F.lit(0), F.lit(0))
-    minutes = F.round(text.try_cast("double") * 1440.0).cast("long")
+    days = text.try_cast("double")
+    minutes = F.when(days < LAST_SERIAL, F.round(days * 1440.0).cast("long"))
     serial = F.timestamp_add("MINUTE", minutes, epoch)
     return (F.when(text.rlike(ISO_TS), iso)
             .when(text.rlike(DMY_TS), dmy)

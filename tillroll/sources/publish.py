@@ -33,9 +33,18 @@ def publish_tables(lines: DataFrame, out: str, raw_root: str | None = None) -> d
     return published_tables(spark, version)
 
 
+#: Given when reading, so that a version in which a table has no lines can be read.
+PUBLISHED = """invoice string, stock_code string, description string, quantity int, invoice_ts timestamp_ntz,
+    price decimal(18,3), customer_id bigint, country string, amount decimal(29,3), table string, month date"""
+
+
 def published_tables(spark, version: str) -> dict[str, DataFrame]:
-    """The three tables of one published version folder."""
-    return {t: spark.read.parquet(f"{version.rstrip('/')}/table={t}") for t in PURPOSE_TABLES}
+    """The three tables of one published version folder.
+
+    Filters on month reach the folder names, so other months are not read.
+    """
+    lines = spark.read.schema(PUBLISHED).parquet(version)
+    return {t: lines.where(F.col("table") == t).drop("table") for t in PURPOSE_TABLES}
 
 
 def publish_report(published: str | DataFrame, spark=None) -> DataFrame:

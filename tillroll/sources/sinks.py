@@ -33,6 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(qualified))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, qualified = _fs(spark, path)
+    return bool(fs.exists(qualified)) and bool(fs.getFileStatus(qualified).isFile())
+
+
 def is_inside(spark: SparkSession, path: str, root: str) -> bool:
     """True when ``path`` is ``root`` or lies below it (after qualifying both)."""
     _, p = _fs(spark, path)
@@ -105,7 +110,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = (), raw_root: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet version under ``path`` and return it read back."""
     target = write_version(df, path, partition_by, sort_within, raw_root)
-    return df.sparkSession.read.parquet(target)
+    # With the schema given, a table without rows reads back as well.
+    return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
 def export_rules(rules: DataFrame, out: str, k: int = 100, raw_root: str | None = None) -> DataFrame:

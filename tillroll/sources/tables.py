@@ -10,27 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schema
+from tillroll.sources.sinks import is_file
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core work when a scan yields fewer splits than cores.
-
-    A table written as one large row group is read by a single task, so heavy
-    map-side work (encoding Parquet output, de-duplicating long text) would run
-    on one core.  Jobs doing such work spread the rows round-robin over the
-    default parallelism first.  A large table already has more splits than
-    cores and is left as it is, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema.INVOICE_LINES).parquet(table_path(root, "invoice_lines"))
 
@@ -50,12 +36,11 @@ def read_stream(spark: SparkSession, root: str, name: str, table_schema, max_fil
     filter; a table stored as a folder of part files is streamed from that
     folder, so new part files dropped into it are picked up.
     """
-    import os
-
     path = table_path(root, name)
     reader = spark.readStream.schema(table_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if is_file(spark, path):
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)

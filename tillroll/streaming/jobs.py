@@ -15,7 +15,7 @@ from tillroll.schema import CLEAN_COLUMNS
 from tillroll.session import job_dir
 from tillroll.sources import exports
 from tillroll.sources.sinks import path_exists, refuse_raw_zone
-from tillroll.sources.tables import read_stream, spread, table_path
+from tillroll.sources.tables import read_stream, table_path
 
 
 # Part of each default stream folder's name: a change of output layout starts a
@@ -82,7 +82,7 @@ def monthly_kpi_batch(out: str):
                 _committed(spark, out).where(F.col("batch_id") == batch_id).limit(1).count():
             return
         attempt = uuid.uuid4().hex
-        sales = valid_sales(normalize_lines(spread(batch))).persist()
+        sales = valid_sales(normalize_lines(batch)).persist()
         try:
             _update_months(sales, batch_id, attempt, out)
         finally:
@@ -118,7 +118,7 @@ def _update_months(sales: DataFrame, batch_id: int, attempt: str, out: str) -> N
     def state(name: str, cols: str) -> DataFrame:
         rows = (spark.read.schema(f"{cols}, batch_id long, attempt string")
                 .parquet(f"{out}/state/{name}").where(touched))
-        return rows.join(F.broadcast(valid), keys, "left_semi")
+        return rows.join(valid, keys, "left_semi")
 
     totals = (state("totals", "month date, lines bigint, revenue decimal(38,3)").groupBy("month")
               .agg(F.sum("lines").cast("long").alias("lines"),
@@ -134,7 +134,9 @@ def _update_months(sales: DataFrame, batch_id: int, attempt: str, out: str) -> N
 
 
 def published_monthly(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed KPI row of every month."""
+    """The newest committed KPI row of every month; no rows before the first valid sale."""
+    if not path_exists(spark, f"{out}/monthly"):
+        return spark.createDataFrame([], "month date, lines bigint, orders bigint, revenue decimal(38,3), customers bigint")
     rows = (spark.read.schema("month date, lines bigint, orders bigint, revenue decimal(38,3), customers bigint, "
                               "batch_id long, attempt string").parquet(f"{out}/monthly")
             .join(_committed(spark, out), ["batch_id", "attempt"], "left_semi"))
