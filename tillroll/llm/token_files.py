@@ -83,10 +83,10 @@ def read_ids(spark: SparkSession, path: str, end_id: int = 1) -> DataFrame:
                 )
 
     blocks = spark.read.schema(_BLOCK).parquet(path)
-    # One row for each shard, so the window below is as small as the number of files.
+    # One row for each shard, of which there are as many as shuffle partitions: small enough for one window and to broadcast.
     shards = blocks.groupBy("shard").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda a, x: a + x)).alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    found = blocks.mapInArrow(decode, _DOCUMENT).join(shards.select("shard", before.alias("before")), "shard")
+    found = blocks.mapInArrow(decode, _DOCUMENT).join(F.broadcast(shards.select("shard", before.alias("before"))), "shard")
     return found.select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
 
 
