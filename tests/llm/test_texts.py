@@ -6,6 +6,7 @@ import json
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -145,3 +146,31 @@ def test_every_hundred_bytes_hold_a_chosen_place():
     data = random.Random(6).randbytes(5000) + b"ab" * 400 + b"x" * 300
     places = set(repeats.chosen_places(data)[0].tolist())
     assert all(any(k in places for k in range(a, a + repeats.BEFORE + 1)) for a in range(len(data) - repeats.LENGTH + 1))
+
+
+@pytest.mark.parametrize("together", [1, 100_000])
+def test_stretches_are_found_wherever_a_passage_stands(monkeypatch, together):
+    """Made-up texts of few letters, zero bytes among them, that share passages in different surroundings."""
+    monkeypatch.setattr(repeats, "TOGETHER", together)
+    chance = random.Random(5)
+    passages = ["".join(chance.choices("ab\0", k=n)) for n in (40, 90, 150, 260)]
+    texts = ["".join(chance.choice(passages) if chance.random() < 0.6 else "".join(chance.choices("ab\0", k=chance.randint(1, 90))) for _ in range(6)) for _ in range(60)]
+    texts += [texts[3], "", passages[2], passages[2] * 2]
+    seen, want = set(), {}
+    for k, text in enumerate(texts):
+        gone = set()
+        for a in range(len(text) - repeats.LENGTH + 1):
+            string = text[a : a + repeats.LENGTH]
+            if string in seen:
+                gone.update(range(a, a + repeats.LENGTH))
+            seen.add(string)
+        if gone:
+            want[k] = gone
+    places = [repeats.chosen_places(x.encode())[0].tolist() for x in texts]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), pa.array(places, pa.list_(pa.int32()))], ["id", "text", "places"])
+    runs = [x.select(["run", "owners"]) for x in repeats._runs(1)(iter([rows]))]
+    found = {}
+    for batch in repeats._merge(iter(runs)):
+        for k, spans in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            found[k] = {x for a, b in np.frombuffer(spans, "<i8").reshape(-1, 2).tolist() for x in range(a, b)}
+    assert found == want

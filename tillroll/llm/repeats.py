@@ -22,6 +22,7 @@ their own, of which neither starts before the other.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -37,6 +38,8 @@ LENGTH, SEED = 100, 32
 BEFORE = LENGTH - SEED
 #: Suffixes that a task sorts and sends on together.
 RUN = 150_000
+#: Different surroundings that are compared together; suffixes that share SEED bytes are never parted.
+TOGETHER = 100_000
 #: Bytes of a text that are hashed at once; pieces overlap, so no place is missed.
 _PIECE = 1 << 18
 _FACTOR = 0x9E3779B97F4A7C15
@@ -122,7 +125,7 @@ def _runs(parts: int):
                     after = data[place : place + LENGTH]
                     if len(after) >= SEED:
                         key = after.ljust(LENGTH, b"\0") + bytes([len(after)]) + data[max(0, place - BEFORE) : place][::-1]
-                        held[int.from_bytes(hashlib.blake2b(after[:SEED], digest_size=4).digest(), "little") % parts].append((key, len(owners) - 1, place))
+                        held[zlib.crc32(after[:SEED]) % parts].append((key, len(owners) - 1, place))
                         n += 1
                 if n >= RUN:
                     yield send()
@@ -134,10 +137,51 @@ def _runs(parts: int):
     return run
 
 
-def _surroundings(key: bytes) -> tuple[bytes, int]:
-    """The text around a place, and how much of it lies before the place."""
-    before = key[LENGTH + 1 :][::-1]
-    return before + key[: key[LENGTH]], len(before)
+def _starts(shared: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which class each row of a sorted table is in if rows of a class share `least` bytes, and whether it has company."""
+    first = shared < least
+    return np.cumsum(first), ~(first & np.append(first[1:], True))
+
+
+def _partly_equal(owners: list[tuple[int, int, int]], keys: list[bytes], shared: list[int]) -> Iterator[tuple[tuple[int, int, int], int, int]]:
+    """(place, start, end) of stretches that start earlier too, for sorted keys and what each shares with the one before.
+
+    Equal strings hold equal places at equal distances from their start.  So for each distance, two entries hold
+    the same string if they share enough bytes behind the place and enough before it.  Both are read from the
+    bytes that neighbours share, in the order of the keys and in that of the bytes before; no string is built.
+    """
+    if (n := len(keys)) < 2:
+        return
+    doc_id, _, place = np.array(owners, np.int64).reshape(n, 3).T
+    shared_after = np.array(shared)
+    shared_after[:1] = 0
+    after = np.array([key[LENGTH] for key in keys])
+    before = np.array([len(key) - LENGTH - 1 for key in keys])
+    texts = np.array([key[LENGTH + 1 :] for key in keys], f"S{BEFORE}")
+    order = np.argsort(texts, kind="stable")
+    letters = texts[order].view(np.uint8).reshape(n, BEFORE)
+    differ = letters[1:] != letters[:-1]
+    shared_before = np.append(0, np.where(differ.any(1), differ.argmax(1), BEFORE))
+    by_age = np.lexsort((place, doc_id))
+    older = (np.diff(doc_id[by_age]) != 0) | (np.diff(place[by_age]) != 0)
+    age = np.empty(n, np.int64)
+    age[by_age] = np.append(0, np.cumsum(older))
+    least, most = np.full(n, LENGTH), np.full(n, -1)
+    behind, company = np.empty(n, np.int64), np.empty(n, bool)
+    for back in range(BEFORE + 1):
+        ahead, held = _starts(shared_after, LENGTH - back)
+        behind[order], company[order] = _starts(shared_before, back)
+        held &= company & (after >= LENGTH - back) & (before >= back)
+        at = by_age[held[by_age]]
+        strings = ahead[at] * (n + 1) + behind[at]
+        together = np.argsort(strings, kind="stable")  # the earliest of each string stays first
+        at, strings = at[together], strings[together]
+        first = np.maximum.accumulate(np.where(np.diff(strings, prepend=-1) != 0, np.arange(len(at)), 0))
+        hits = at[age[at] > age[at[first]]]
+        most[hits] = back
+        least[hits] = np.minimum(least[hits], back)
+    for k in np.flatnonzero(most >= 0).tolist():
+        yield owners[k], int(place[k] - most[k]), int(place[k] - least[k]) + LENGTH
 
 
 def repeated_stretches(entries: Iterator[tuple[int, tuple[int, int, int], bytes]]) -> Iterator[tuple[tuple[int, int, int], int, int]]:
@@ -146,41 +190,24 @@ def repeated_stretches(entries: Iterator[tuple[int, tuple[int, int, int], bytes]
     `entries` are (shared bytes with the one before, (doc_id, mark, place), key) in order of their keys.  Of
     equal surroundings only the earliest is held, so what is held grows with the different ones.
     """
-    group: list[tuple[tuple[int, int, int], bytes]] = []
-
-    def settle() -> Iterator[tuple[tuple[int, int, int], int, int]]:
-        if len(group) < 2:
-            return
-        first: dict[bytes, tuple[int, int]] = {}
-        strings = []
-        for owner, key in group:
-            text, before = _surroundings(key)
-            start = owner[2] - before
-            own = [(text[k : k + LENGTH], (owner[0], start + k)) for k in range(len(text) - LENGTH + 1)]
-            strings.append((owner, own))
-            for string, at in own:
-                if first.setdefault(string, at) > at:
-                    first[string] = at
-        for owner, own in strings:
-            if hits := [at[1] for string, at in own if first[string] < at]:
-                yield owner, hits[0], hits[-1] + LENGTH
-        group.clear()
-
+    owners: list[tuple[int, int, int]] = []
+    keys: list[bytes] = []
+    lengths: list[int] = []
     for shared, owner, key in entries:
-        if shared < SEED:
-            yield from settle()
-            group.clear()
-        if group and group[-1][1] == key:
-            first = group[-1][0]
-            least, later = (first, owner) if first <= owner else (owner, first)
-            if (least[0], least[2]) < (later[0], later[2]):
-                text, before = _surroundings(key)
-                if len(text) >= LENGTH:
-                    yield later, later[2] - before, later[2] - before + len(text)
-            group[-1] = (least, key)
+        if shared < SEED and len(keys) >= TOGETHER:
+            yield from _partly_equal(owners, keys, lengths)
+            owners, keys, lengths = [], [], []
+        if keys and keys[-1] == key:
+            least, later = (owners[-1], owner) if owners[-1] <= owner else (owner, owners[-1])
+            size, before = key[LENGTH], len(key) - LENGTH - 1
+            if (least[0], least[2]) < (later[0], later[2]) and before + size >= LENGTH:
+                yield later, later[2] - before, later[2] + size
+            owners[-1] = least
         else:
-            group.append((owner, key))
-    yield from settle()
+            owners.append(owner)
+            keys.append(key)
+            lengths.append(shared)
+    yield from _partly_equal(owners, keys, lengths)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
