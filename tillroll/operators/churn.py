@@ -35,7 +35,11 @@ def _ts(value: dt.datetime | dt.date | str) -> Column:
 
 
 def churn_features(customer_sales: DataFrame, cutoff) -> DataFrame:
-    """Per known customer, features from valid sales strictly before ``cutoff``."""
+    """Per known customer, features from valid sales strictly before ``cutoff``.
+
+    Products are counted apart from invoices: two distinct counts in one
+    aggregate would copy every line for each of them.
+    """
     cut = _ts(cutoff)
     before = customer_sales.where(F.col("invoice_ts") < cut)
     per = before.groupBy("customer_id").agg(
@@ -43,11 +47,11 @@ def churn_features(customer_sales: DataFrame, cutoff) -> DataFrame:
         F.min(F.to_date("invoice_ts")).alias("_first"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("amount").cast("double").alias("monetary"),
-        F.count_distinct("stock_code").alias("distinct_products"),
-        F.count_distinct("month").alias("active_months"),
+        F.size(F.collect_set("month")).cast("long").alias("active_months"),
     )
+    products = before.groupBy("customer_id").agg(F.count_distinct("stock_code").alias("distinct_products"))
     cut_date = F.to_date(cut)
-    return per.select(
+    return per.join(products, "customer_id").select(
         "customer_id",
         F.datediff(cut_date, F.col("_last")).cast("int").alias("recency_days"),
         "frequency", "monetary",

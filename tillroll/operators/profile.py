@@ -163,14 +163,20 @@ def profile_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> Data
 
 
 def profile_grain(lines: DataFrame) -> DataFrame:
-    """Lines against distinct invoices, products and customers, and the time range."""
+    """Lines against distinct invoices, products and customers, and the time range.
+
+    Each distinct count reads its own column only, so no line is copied for another one.
+    """
+    def distinct(value: Column | str) -> Column:
+        return lines.agg(F.count_distinct(value)).scalar()
+
     return lines.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("invoice").alias("invoices"),
-        F.count_distinct(trimmed("stock_code")).alias("stock_codes"),
-        F.count_distinct("customer_id").alias("customers"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
+    ).select(
+        "*", distinct("invoice").alias("invoices"), distinct(trimmed("stock_code")).alias("stock_codes"),
+        distinct("customer_id").alias("customers"),
     ).select(
         "lines", "invoices", "stock_codes", "customers",
         ratio(F.col("lines"), F.col("invoices")).alias("lines_per_invoice"),

@@ -53,24 +53,35 @@ def cohort_retention(customer_sales: DataFrame, max_period: int = 12,
     """
     if last_month is None:
         last_month = customer_sales.agg(F.max("month")).scalar()
-    active_months = customer_sales.select("customer_id", "month").distinct()
-    cohorts = customer_sales.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    activity = (active_months.join(cohorts, "customer_id")
-                .select("cohort_month",
-                        F.months_between("month", "cohort_month").cast("int").alias("period"))
-                .where(F.col("period") <= max_period)
-                .groupBy("cohort_month", "period").agg(F.count(F.lit(1)).alias("active")))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = (sizes.select("cohort_month", "cohort_size",
-                         F.explode(F.sequence(F.lit(0), F.lit(max_period))).alias("period"))
-            .where(F.add_months("cohort_month", F.col("period")) <= last_month))
-    return grid.join(activity, ["cohort_month", "period"], "left").select(
-        "cohort_month", F.col("period").cast("int").alias("period"), "cohort_size",
-        F.coalesce("active", F.lit(0)).cast("long").alias("active"),
-        ratio(F.coalesce("active", F.lit(0)), F.col("cohort_size")).alias("retention"),
+    per = customer_sales.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    activity = per.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    active = F.coalesce("cell.customers", F.lit(0)).cast("long")
+    return _cohort_cells(activity, max_period, last_month).select(
+        "cohort_month", "period", "cohort_size", active.alias("active"),
+        ratio(active, F.col("cohort_size")).alias("retention"),
     )
 
 
+def _cohort_cells(activity: DataFrame, max_period: int, last_month: Column, *sums: Column) -> DataFrame:
+    """cohort_month, period, cohort_size and cell (customers and ``sums``) up to the last month.
+
+    ``activity`` has one row per customer and active month.  Every customer is
+    active in the cohort month, so period 0 gives the cohort's size.  A cohort's
+    few cells are kept as a map, which fills the periods without buyers without
+    another pass over the sales; their ``cell`` is null.
+    """
+    cells = (activity.withColumn("period", F.months_between("month", "cohort_month").cast("int"))
+             .where(F.col("period") <= max_period)
+             .groupBy("cohort_month", "period")
+             .agg(F.struct(F.count(F.lit(1)).alias("customers"), *sums).alias("cell")))
+    return (cells.groupBy("cohort_month")
+            .agg(F.map_from_entries(F.collect_list(F.struct("period", "cell"))).alias("cells"))
+            .select("cohort_month", "cells", F.explode(F.sequence(F.lit(0), F.lit(max_period))).alias("period"))
+            .where(F.add_months("cohort_month", F.col("period")) <= last_month)
+            .select("cohort_month", "period", F.try_element_at("cells", F.lit(0))["customers"].alias("cohort_size"),
+                    F.try_element_at("cells", F.col("period")).alias("cell")))
+
+
 def retention_matrix(cells: DataFrame, max_period: int = 12) -> DataFrame:
     """Cohort x period display of retention: one row per cohort, columns p0..pN.
 
@@ -157,7 +168,9 @@ GAP_PERCENTILES = [0.25, 0.5, 0.75, 0.9]
 
 def repurchase_gaps(customer_sales: DataFrame, exact: bool = True) -> DataFrame:
     """Count, customers, mean and percentiles of the gaps between orders."""
-    gaps = checkpointed(order_gaps(customer_sales))
+    gaps = order_gaps(customer_sales)
+    if exact:  # ranking reads the gaps more than once
+        gaps = checkpointed(gaps)
     aggs = [F.count(F.lit(1)).alias("gaps"), F.count_distinct("customer_id").alias("customers"),
             F.avg("gap_days").alias("mean")]
     if not exact:
@@ -179,25 +192,17 @@ def cohort_revenue(customer_sales: DataFrame, max_period: int = 12,
     customer and cumulated over the periods (a lifetime-value curve per cohort).
 
     Cells are those of :func:`cohort_retention`.  Revenue is first summed per
-    (customer, month), so the join to the cohorts sees at most one row per
-    customer and month; the running sum is a window over a cohort's 13 cells.
+    (customer, month), so the window that finds a customer's cohort sees one row
+    per month; the running sum is a window over a cohort's 13 cells.
     """
     if last_month is None:
         last_month = customer_sales.agg(F.max("month")).scalar()
-    cohorts = customer_sales.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     monthly = customer_sales.groupBy("customer_id", "month").agg(F.sum("amount").alias("_revenue"))
-    cells = (monthly.join(cohorts, "customer_id")
-             .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("period"),
-                     "_revenue")
-             .where(F.col("period") <= max_period)
-             .groupBy("cohort_month", "period").agg(F.sum("_revenue").alias("_revenue")))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = (sizes.select("cohort_month", "cohort_size",
-                         F.explode(F.sequence(F.lit(0), F.lit(max_period))).alias("period"))
-            .where(F.add_months("cohort_month", F.col("period")) <= last_month))
-    filled = grid.join(cells, ["cohort_month", "period"], "left").select(
-        "cohort_month", F.col("period").cast("int").alias("period"), "cohort_size",
-        F.coalesce("_revenue", F.lit(0)).cast("decimal(38,3)").alias("revenue"))
+    activity = monthly.where("month is not null").withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    filled = _cohort_cells(activity, max_period, last_month, F.sum("_revenue").alias("revenue")).select(
+        "cohort_month", "period", "cohort_size",
+        F.coalesce("cell.revenue", F.lit(0)).cast("decimal(38,3)").alias("revenue"))
     w = Window.partitionBy("cohort_month").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
         "cohort_month", "period", "cohort_size", "revenue",

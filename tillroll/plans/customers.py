@@ -227,7 +227,7 @@ def retention_and_repeat(spark: SparkSession, root: str) -> DataFrame:
     """Cohort retention matrix and curve, repeat rate and order-count funnel in one
     long table: part, cohort_month, period, step, metric, value."""
     lines = common.lines(spark, root)
-    known = checkpointed(_known(lines))
+    known = checkpointed(_known(lines).select("customer_id", "invoice", "month").distinct())
     first, last, partial = _bounds(lines)
     cells = retention.cohort_retention(known, 12, last_month=last)
     curve = retention.retention_curve(cells, first, last, partial)
