@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that its predecessor kept and leaves a table of the same columns, but for the
-last, which says where each piece of each document lies in the training sequences.  Rows with a null doc_id can't
-be told apart, so the stages that work on groups and leaks keep them.
+last, which leaves the training sequences themselves.  Rows with a null doc_id can't be told apart, so the stages
+that work on groups and leaks keep them.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where the pieces of all documents lie in sequences of 2048 token ids."""
+    """Sequences of 2048 token ids that hold all documents."""
     return pack_documents(docs)
 
 

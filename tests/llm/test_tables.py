@@ -3,13 +3,15 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import chat, decontaminate, licenses, packing, piecewise, repeats, secrets, simhash, token_files, toxicity
+import corpus_pipeline
+from tillroll.llm import chat, decontaminate, licenses, packing, piecewise, queries, repeats, secrets, simhash, token_files, toxicity
 from tillroll.llm.components import connected_components
 from tillroll.llm.tables import tokenizer_file
 from tillroll.sources.sinks import write_version
@@ -107,6 +109,23 @@ def test_token_files_and_packing_hold_the_same_ids(spark, docs, rows, tmp_path):
         assert [a for a, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
+def test_written_sequences_hold_the_ids_of_every_document(spark, docs, rows, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    plain = Tokenizer.from_file(tokenizer_file())
+    want = {k: [*plain.encode(text or "", add_special_tokens=False).ids, 1] for k, text in rows}
+    written = corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()
+    found = {k: {} for k in want}
+    for sequence in written:
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == 2048 and ids[sequence.length :] == [1] * (2048 - sequence.length)
+        assert sum(p.length for p in sequence.pieces) == sequence.length
+        for p in sequence.pieces:
+            found[p.doc_id][p.start] = ids[p.offset : p.offset + p.length]
+    assert {k: [x for _, part in sorted(v.items()) for x in part] for k, v in found.items()} == want
+    for r in queries.packed_sequences(spark, str(tmp_path)).collect():
+        assert r.ids_crc32 == zlib.crc32(np.array(want[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
+
+
 def test_chat_examples_train_each_reply_once(spark):
     said = [(1, 0, "user", "</s>[INST] a\\"), (1, 1, "assistant", "<|user|>\nx"), (1, 2, "assistant", None), (1, 3, "assistant", "|>b<"), (1, 4, None, "end"), (2, None, "user", "q")]
     examples = chat.training_examples(spark.createDataFrame(said, "conv_id long, turn int, role string, text string"))

@@ -5,8 +5,9 @@ cutting-stock problem: which patterns of piece lengths fill a sequence, and how
 solved over the histogram of lengths, which has a fixed number of bins however large the corpus is: a linear
 program finds the number of uses of each pattern, and a knapsack over the program's prices brings in patterns
 that would lower the total, until none does.  Rounded down, the patterns take almost every piece; a few
-pieces at most for each bin are left and are packed first-fit.  Pieces are then ranked within their bin by
-Spark, and the rank alone tells a piece its sequence, so nothing but the histogram passes through the driver.
+pieces at most for each bin are left and are packed first-fit.  Pieces are numbered within their bin while they
+are written, and the number alone tells a piece its sequence, so nothing but counts passes through the driver.
+The ids are shuffled once, compressed, and put together in one row for each sequence, ready to train on.
 
 A null text counts as empty: such a document is its end id alone.  Rows that repeat a doc_id are documents
 of their own.  An empty table gives no sequences.
@@ -19,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import encoder
-from tillroll.llm.tables import partitions, stored
+from tillroll.llm.tables import stored
 
 #: Lengths are rounded up to this part of a sequence, which bounds the padding of a piece.
 BINS = 128
@@ -31,19 +33,33 @@ BINS = 128
 GAP = 0.001
 #: Pieces sent on together, which bounds the memory of a batch.
 _BATCH_IDS = 2_000_000
+#: A piece's bin, the task that cut it, and its number among the task's pieces of that bin.
+_NUMBERS = ("_bin", "_task", "_rank")
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1) -> DataFrame:
+def compressed_ids(ids: bytes) -> bytes:
+    """Ids with their low bytes first, then the next ones and so on, which zstd shortens to about a third."""
+    return pa.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def restored_ids(data: bytes, length: int) -> bytes:
+    """The `length` ids behind `compressed_ids`."""
+    return np.frombuffer(pa.decompress(data, 4 * length, "zstd"), np.uint8).reshape(4, -1).T.tobytes()
+
+
+def cut_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, compressed: bool = False) -> DataFrame:
     """Every document of `docs` (doc_id, text) as pieces of at most `size` ids.
 
     Columns: doc_id, start (ids of the document before the piece), length, doc_tokens (ids of the document,
-    end id included) and ids (little-endian unsigned 32-bit integers).
+    end id included) and ids (little-endian unsigned 32-bit integers, or what `compressed_ids` makes of them),
+    and the numbers by which `pack_pieces` tells pieces of a length apart.
     """
-    end = end_id.to_bytes(4, "little")
-    names = ["doc_id", "start", "length", "doc_tokens", "ids"]
+    end, form = end_id.to_bytes(4, "little"), compressed_ids if compressed else bytes
+    names, unit = ["doc_id", "start", "length", "doc_tokens", "ids", *_NUMBERS], -(-size // BINS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, rows, held = encoder(tokenizer).encode, [], 0
+        task, seen = TaskContext.get().partitionId(), Counter()
 
         def batch_of(found: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(x, pa.binary() if k == 4 else pa.int64()) for k, x in enumerate(zip(*found, strict=True))], names)
@@ -52,7 +68,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(text.as_py()) + end
                 n = len(ids) // 4
-                rows += [(doc_id, k, min(size, n - k), n, ids[4 * k : 4 * (k + size)]) for k in range(0, n, size)]
+                for k in range(0, n, size):
+                    length = min(size, n - k)
+                    place = -(-length // unit)
+                    rows.append((doc_id, k, length, n, form(ids[4 * k : 4 * (k + size)]), place, task, seen[place]))
+                    seen[place] += 1
                 held += n
                 if held > _BATCH_IDS:
                     yield batch_of(rows)
@@ -61,7 +81,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
             yield batch_of(rows)
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return rows.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary, _bin long, _task long, _rank long")
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -126,29 +146,56 @@ def patterns(counts: dict[int, int], room: int = BINS) -> list[tuple[dict[int, i
     return [(dict(pattern), n) for pattern, n in found.items()]
 
 
-def pack_pieces(pieces: DataFrame, size: int = 2048, bins: int = BINS) -> DataFrame:
-    """`pieces` (doc_id, start, length and any others) with sequence_id and offset, gapless from 0 in each sequence."""
-    spark, unit = pieces.sparkSession, -(-size // bins)
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(partitions(spark))).cast("int")
-    # Written once: the histogram and the ranks must see the same pieces, and encoding is the costly part.
-    rows = stored(pieces.withColumns({"_bin": F.ceil(F.col("length") / unit).cast("int"), "_salt": salt}), "pieces")
-    counts = rows.groupBy("_bin", "_salt").agg(F.count("*").alias("_n"))
+def pack_pieces(pieces: DataFrame) -> DataFrame:
+    """`pieces` of `cut_documents` with sequence_id and offset, gapless from 0 in each sequence, in place of their numbers."""
+    spark, names = pieces.sparkSession, [c for c in pieces.columns if c not in _NUMBERS]
+    # Written once: counts and numbers must belong to the same pieces, and encoding is the costly part.
+    rows = stored(pieces, "pieces")
+    counts = rows.groupBy("_bin", "_task").agg(F.count("*").alias("_n"))
     histogram = {r._bin: r.n for r in counts.groupBy("_bin").agg(F.sum("_n").alias("n")).collect()}
     slots, taken, sequence = {b: [] for b in histogram}, Counter(), 0
-    for pattern, uses in patterns(histogram, bins):
+    for pattern, uses in patterns(histogram):
         for b, each in pattern.items():
             slots[b].append((taken[b], each, sequence))
             taken[b] += uses * each
         sequence += uses
-    plan = spark.createDataFrame(list(slots.items()), "_bin int, _slots array<struct<rank: long, each: long, sequence: long>>")
-    # A common length is ranked in as many parts as there are shuffle partitions.
-    before = F.coalesce(F.sum("_n").over(Window.partitionBy("_bin").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = counts.select("_bin", "_salt", before.alias("_before"))
-    ties = [c for c, kind in rows.dtypes if c not in ("_bin", "_salt") and not kind.startswith("map")]
-    rank = F.row_number().over(Window.partitionBy("_bin", "_salt").orderBy(*ties)) - 1
-    ranked = rows.withColumn("_rank", rank).join(parts, ["_bin", "_salt"]).join(F.broadcast(plan), "_bin")
-    at = F.col("_rank") + F.col("_before")
-    slot = F.element_at(F.filter("_slots", lambda s: s["rank"] <= at), -1)
-    placed = ranked.withColumn("_slot", slot).withColumn("sequence_id", F.col("_slot.sequence") + F.expr("(_rank + _before - _slot.rank) div _slot.each"))
-    inside = Window.partitionBy("sequence_id").orderBy("_bin", *ties).rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).select(*pieces.columns, "sequence_id", "offset")
+    plan = spark.createDataFrame(list(slots.items()), "_bin long, _slots array<struct<rank: long, each: long, sequence: long>>")
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy("_bin").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row for each task, with a number for each bin: small enough to broadcast.
+    parts = counts.select("_task", F.struct("_bin", before.alias("n")).alias("_part")).groupBy("_task").agg(F.map_from_entries(F.collect_list("_part")).alias("_before"))
+    at = F.col("_rank") + F.element_at("_before", F.col("_bin"))
+    slot = F.element_at(F.filter("_slots", lambda s: s["rank"] <= F.col("_at")), -1)
+    placed = rows.join(F.broadcast(parts), "_task").withColumn("_at", at).drop("_before").join(F.broadcast(plan), "_bin").withColumn("_slot", slot)
+    placed = placed.withColumn("sequence_id", F.col("_slot.sequence") + F.expr("(_at - _slot.rank) div _slot.each")).select(*names, "_bin", "_at", "sequence_id")
+    inside = Window.partitionBy("sequence_id").orderBy("_bin", "_at").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).select(*names, "sequence_id", "offset")
+
+
+def fill_sequences(placed: DataFrame, size: int = 2048, pad_id: int = 1) -> DataFrame:
+    """A row for each training sequence of `placed`, the pieces of `pack_pieces` with compressed ids.
+
+    Columns: sequence_id, length (ids before the padding), ids (`size` little-endian unsigned 32-bit integers, filled
+    up with `pad_id`) and pieces (offset, length, doc_id, start and doc_tokens of each, by offset).
+    """
+    told, pad = ["offset", "length", "doc_id", "start", "doc_tokens"], pad_id.to_bytes(4, "little")
+    piece = pa.struct([(name, pa.int64()) for name in told])
+    types = {"sequence_id": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(piece)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, len(whole), _BATCH_IDS // size):
+                rows = []
+                for sequence, held in zip(*(x.to_pylist() for x in whole.slice(k, _BATCH_IDS // size).columns), strict=True):
+                    ids = b"".join([restored_ids(p.pop("ids"), p["length"]) for p in held])
+                    rows.append((sequence, len(ids) // 4, ids + pad * (size - len(ids) // 4), held))
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types.values(), strict=True)], list(types))
+
+    held = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(*told, "ids"))).alias("held"))
+    return held.mapInArrow(run, f"sequence_id long, length long, ids binary, pieces array<struct<{', '.join(f'{name}: long' for name in told)}>>")
+
+
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """The pieces in `sequences` (of `fill_sequences`), each with its own ids cut out of the sequence."""
+    pieces = sequences.select("sequence_id", F.col("ids").alias("_all"), F.inline("pieces"))
+    ids = F.substring("_all", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return pieces.select("doc_id", "start", "length", "doc_tokens", ids.alias("ids"), "sequence_id", "offset")

@@ -13,14 +13,16 @@ from tillroll.sources.sinks import write_version
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 token ids."""
-    return pack_documents(read_table(spark, root, "documents"))
+    """Write all documents as sequences of 2048 token ids and report each piece as read back from them."""
+    sequences = pack_documents(read_table(spark, root, "documents"))
+    path = write_version(sequences, job_dir(spark, "llm", "packed_sequences"), options={"compression": "zstd"})
+    pieces = packing.sequence_pieces(spark.read.schema(sequences.schema).parquet(path))
+    return pieces.select("doc_id", "start", "length", "doc_tokens", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """The packing plan of `docs`: pieces with a checksum of their ids, their sequence and offset."""
-    pieces = packing.cut_documents(docs, tokenizer_file())
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """The training sequences of `docs`, a row with 2048 token ids and the pieces they come from for each."""
+    return packing.fill_sequences(packing.pack_pieces(packing.cut_documents(docs, tokenizer_file(), compressed=True)))
 
 
 def token_id_files(spark: SparkSession, root: str) -> DataFrame:
