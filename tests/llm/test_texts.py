@@ -73,6 +73,14 @@ def test_secret_patterns_keep_their_base_and_add_structure():
     assert [s[2] for s in secrets.secret_spans(f"x {whole} y")] == ["key"]
     assert secrets.secret_spans(f"x {broken} y") == []
     assert [s[2] for s in secrets.secret_spans(f"x {key.hex()} y")] == ["hex", "key"]
+    for lines in ("\n", "\\n", "\\r\\n", "\\\\n"):  # as in a key file, in JSON, and in JSON within JSON
+        block = lines.join(["-----BEGIN PRIVATE KEY-----", *(whole[k : k + 64] for k in range(0, len(whole), 64)), "-----END PRIVATE KEY-----"])
+        assert secrets.redacted(f'{{"private_key": "{block}{lines}"}}') == f'{{"private_key": "[secret]{lines}"}}'
+    assert secrets.redacted(f"KEY='\\n{whole}\\n'") == "KEY='\\n[secret]\\n'"
+    for size in (5, 40):  # a short key and one whose length takes more bytes
+        small = element(0x30, element(2, b"\0") + b"".join(element(2, bytes([k + 1] * size)) for k in range(8)))
+        assert secrets.key_start("n" + base64.b64encode(small).decode()) == 1
+    assert secrets.key_start("n" + base64.b64encode(b"openssh-key-v1\0" + b"\0\0\0\4none" * 2 + bytes(4) + b"\0\0\0\1" + bytes(60)).decode()) == 1
     assert [s[2] for s in secrets.secret_spans(f"see {head}.abcdef.ghijkl")] == ["token"]
     assert secrets.secret_spans("secret:token: abcdefg, PASSWORD = 'hunter2x'") == [(23, 43, "assign")]
     assert secrets.redacted("a token=abcdef b") == "a [secret] b"

@@ -25,8 +25,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{10,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+(?:[nrt/]|u000[ad]|u003d))+)-----END \1PRIVATE KEY-----")
+#: Line breaks and padding as JSON and settings files write them, and the backslash before a slash.
+_ESCAPED = re.compile(r"\\+(?:[nrt]|u000[ad]|u003d|(?=/))")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+#: How a private key begins in base64: a DER sequence of any size with a version 0 or 1 in front, or an OpenSSH key.
+_KEY_START = re.compile(r"M(?=[A-H][AEIMQUYcgkosw048]CAQ[A-H]|I[E-H].AgE[AB]|I[I-L]..[AQgw]IBA|I[M-P]...[AEIMQUYcgkosw048]CAQ[A-H])|b(?=3BlbnNzaC1rZXktdjEA)")
 _HEX_KEY = re.compile(r"(?:[0-9A-Fa-f]{2}){32,}")
 #: No pattern but `assign` matches a text whose longest stretch without white space is shorter.
 _SHORTEST = 20
@@ -82,6 +86,26 @@ def decoded(run: str) -> bytes:
         return b""
 
 
+def key_start(run: str) -> int | None:
+    """Where in a base64 run a private key begins that goes on to its end; other characters may stand before it."""
+    if run[0] in "Mb" and is_private_key(decoded(run)):
+        return 0
+    body = run.rstrip("=")
+    for m in _KEY_START.finditer(body, 1):
+        at = m.start()
+        if m[0] == "b":
+            if is_private_key(decoded(body[at : at + 400])):  # its fields stand in front
+                return at
+            continue
+        head = decoded(body[at : at + 8])
+        more = head[1] & 0x7F if head[1] & 0x80 else 0
+        size = 2 + more + (int.from_bytes(head[2 : 2 + more], "big") if more else head[1])
+        # Only a key that ends with the run is decoded, so a run of many beginnings costs no more than one key.
+        if -(-4 * size // 3) == len(body) - at and is_private_key(decoded(body[at:])):
+            return at
+    return None
+
+
 def is_signed_token(header: str) -> bool:
     """True if a token's first part decodes to a JSON object that names an algorithm."""
     data = decoded(header)
@@ -107,10 +131,10 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
         found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
         if "." in text:
             found += [(m.start(), m.end(), "token") for m in _TOKEN.finditer(text) if is_signed_token(m[1])]
-        keys = [m.span() for m in _BLOCK.finditer(text) if is_private_key(decoded(m[2]))] if "-----BEGIN" in text else []
+        keys = [m.span() for m in _BLOCK.finditer(text) if is_private_key(decoded(_ESCAPED.sub("", m[2])))] if "-----BEGIN" in text else []
         # A DER sequence begins with 0x30, an OpenSSH key with "openssh": M, b3BlbnNz and 30 are their first characters.
         if "M" in text or "b3BlbnNz" in text:
-            keys += [m.span() for m in _ENCODED.finditer(text) if m[0][0] in "Mb" and is_private_key(decoded(m[0]))]
+            keys += [(m.start() + at, m.end()) for m in _ENCODED.finditer(text) if (at := key_start(m[0])) is not None]
         if "30" in text:
             keys += [m.span() for m in _HEX_KEY.finditer(text) if m[0].startswith("30") and is_private_key(bytes.fromhex(m[0]))]
         outer = [k for k in keys if not any(o != k and o[0] <= k[0] and k[1] <= o[1] for o in keys)]
