@@ -107,6 +107,15 @@ def test_edit_distance_and_likeness():
     assert piecewise.likeness(piecewise.piecewise_hash(None), piecewise.piecewise_hash("")) == 1
 
 
+def test_a_replaced_half_shows_behind_repeated_lines():
+    rng = random.Random(11)
+    ends = [" ".join(str(rng.random()) for _ in range(500)) for _ in "ab"]
+    for _ in range(60):
+        line = "".join(rng.choices("abcdefgh ", k=50))
+        own, other = (piecewise.piecewise_hash(f"{line}\n" * 200 + end).split(":")[1] for end in ends)
+        assert piecewise.edit_distance(own, other) > 10
+
+
 def test_string_kernel_counts_gapped_subsequences():
     def plain(a, b):
         places = [list(itertools.combinations(range(len(x)), 3)) for x in (a, b)]

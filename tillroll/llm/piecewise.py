@@ -1,7 +1,8 @@
 """Context-triggered piecewise hashes: fingerprints that stay alike when part of a text changes.
 
 A rolling hash over the last few bytes ends a piece wherever it meets a pattern that depends on the block
-size, so an edit moves the ends of nearby pieces only.  Each piece gives one character.  A fingerprint is
+size, so an edit moves the ends of nearby pieces only.  Each piece gives one character, however many there are:
+the block size aims at AIM of them, and texts with many repeated lines can have more.  A fingerprint is
 `block size:characters:characters at twice the block size`, and two of them are compared by edit distance at
 a block size that both have.  Equal texts have equal fingerprints; a null text counts as empty.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 WINDOW = 7
-LONGEST = 64
+AIM = 64
 SMALLEST_BLOCK = 4
 #: Fingerprints without a common run of this many characters count as unrelated.
 COMMON = 7
@@ -37,7 +39,7 @@ def _rolling(data: np.ndarray) -> np.ndarray:
 
 
 def _signature(data: bytes, hashes: np.ndarray, block: int) -> str:
-    ends = (np.flatnonzero((hashes & np.uint32(block - 1)) == block - 1)[: LONGEST - 1] + 1).tolist()
+    ends = (np.flatnonzero((hashes & np.uint32(block - 1)) == block - 1) + 1).tolist()
     if not ends or ends[-1] < len(data):
         ends.append(len(data))
     return "".join([_ALPHABET[zlib.crc32(data[a:b]) & 63] for a, b in zip([0, *ends], ends, strict=False)])
@@ -50,15 +52,18 @@ def piecewise_hash(text: str | None) -> str:
         return f"{SMALLEST_BLOCK}::"
     hashes = _rolling(np.frombuffer(data, np.uint8).astype(np.uint32))
     block = SMALLEST_BLOCK
-    while block * LONGEST < len(data) and block < 1 << 23:
+    while block * AIM < len(data) and block < 1 << 23:
         block *= 2
-    while len(first := _signature(data, hashes, block)) < LONGEST // 2 and block > SMALLEST_BLOCK:
+    while len(first := _signature(data, hashes, block)) < AIM // 2 and block > SMALLEST_BLOCK:
         block //= 2
     return f"{block}:{first}:{_signature(data, hashes, 2 * block)}"
 
 
 def edit_distance(a: str, b: str) -> int:
     """Insertions, deletions and replacements between two strings, a column of the table at a time in one integer's bits."""
+    # What both begin with costs nothing, and long fingerprints of edited texts share much of it.
+    same = len(commonprefix((a, b)))
+    a, b = a[same:], b[same:]
     if not a:
         return len(b)
     at: dict[str, int] = {}
