@@ -60,6 +60,16 @@ def test_license_notices_are_found_where_they_stand():
     assert notices.search("the license is under release and MIT is a school") == notices.search(None) == []
 
 
+@pytest.mark.parametrize("name, notice", [
+    ("All-rights-reserved", "All rights reserved"), ("MIT", "Licensed under the MIT License"), ("MIT", "SPDX-License-Identifier: MIT"), ("MIT-0", "SPDX-License-Identifier: MIT-0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"), ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+])
+def test_usual_notices_are_found_under_their_own_name(name, notice):
+    text = "foo bar " * 50 + notice + ". " + "baz " * 50
+    assert [(x, text[a:b]) for x, a, b, _ in licenses.Notices().search(text)] == [(name, notice)]
+
+
 def test_secret_patterns_keep_their_base_and_add_structure():
     def length(n):
         return bytes([n]) if n < 128 else b"\x82" + n.to_bytes(2, "big")
