@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, licenses, packing, repeats, secrets, simhash, token_files
-from tillroll.llm.tables import read_table, tokenizer_file
+from tillroll.llm import alignment, centroids, decontaminate, licenses, packing, repeats, secrets, simhash, token_counts, token_files
+from tillroll.llm.tables import read_table, stored, tokenizer_file
 from tillroll.llm.toxicity import fit_toxicity, toxicity_scores
 from tillroll.session import job_dir
-from tillroll.sources.sinks import write_version
+from tillroll.sources.sinks import new_version_id, write_version
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +81,40 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"].isin(*plain))
     return found.select("doc_id", *map(number, plain), F.sha2(told(base), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"))
+
+
+def token_totals(spark: SparkSession, root: str, cache: str | None = None) -> DataFrame:
+    """Tokens of all documents, and whether they pass 1024.
+
+    `cache` is a folder that keeps counts between runs.  Without it a run starts with an empty one of its own.
+    """
+    cache = cache or job_dir(spark, "llm", "token_counts", new_version_id())
+    counts = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def clustered_embeddings(spark: SparkSession, root: str, number: int = 40, rounds: int = 5, width: int = 64) -> DataFrame:
+    """Cluster of each whole, finite embedding of `width` components, in steps of 1/256.
+
+    The vectors whose ids have the smallest digests are the first centroids; those without an id come last.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    whole = read_table(spark, root, "embeddings").where((F.size("embedding") == width) & finite)
+    vectors = whole.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long")).alias("vector"))
+    digest = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    start = np.array([r.vector for r in vectors.orderBy(digest.asc_nulls_last(), "vector").limit(number).collect()], np.int64).reshape(-1, width)
+    if not len(start):
+        return vectors.selectExpr("id as vec_id", "0 as cluster", "0L as distance", "0L as cluster_inertia", "0L as inertia", "'' as centroid_sha256")
+    simplex = centroids.Simplex(start)
+    placed = stored(centroids.with_apexes(vectors, simplex, width), "vectors")
+    clusters, found = centroids.cluster_vectors(placed, simplex, start, rounds)
+    clusters = stored(clusters, "clusters")
+    sums = clusters.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()  # one row for each centroid
+    told = [(r.cluster, r.inertia, sum(x.inertia for x in sums), hashlib.sha256(",".join(map(str, found[r.cluster].tolist())).encode()).hexdigest()) for r in sums]
+    inertia = spark.createDataFrame(told, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return clusters.join(F.broadcast(inertia), "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of all documents by two tokenizers, and how well those that end together agree across the corpus."""
+    return alignment.align_tokens(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -1,0 +1,45 @@
+"""Cut texts before the space in front of a word, so that each word is handed to a tokenizer once.
+
+Byte-level and piece vocabularies put the space before a word into the word's first token, and none of their
+tokens runs from one word over the next space.  So a text's tokens are those of its words put together.  Runs of
+white space around a space are the exception: what is a token there depends on both sides, and such texts are
+handed over whole.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from typing import Generic, TypeVar
+
+T = TypeVar("T")
+
+#: Words that a worker remembers; the table is emptied when full.
+MOST_WORDS = 400_000
+#: Longer words seldom come again.
+LONGEST = 40
+_BETWEEN = re.compile(r"\s \s")
+
+
+def spaced_words(text: str) -> list[str] | None:
+    """The words of `text` between single spaces, or None if it can't be cut there."""
+    return None if _BETWEEN.search(text) else text.split(" ")
+
+
+class WordTable(Generic[T]):
+    """What `make` gives for words, remembered from text to text."""
+
+    def __init__(self, make: Callable[[list[str]], list[T]]):
+        self.make = make
+        self.known: dict[str, T] = {}
+
+    def __call__(self, words: list[str]) -> list[T]:
+        found = list(map(self.known.get, words))
+        if None in found:
+            fresh = list({w: None for w, x in zip(words, found, strict=True) if x is None})
+            made = dict(zip(fresh, self.make(fresh), strict=True))
+            found = [made[w] if x is None else x for w, x in zip(words, found, strict=True)]
+            if len(self.known) + len(made) > MOST_WORDS:
+                self.known.clear()
+            self.known.update((w, x) for w, x in made.items() if len(w) < LONGEST)
+        return found
