@@ -36,17 +36,28 @@ def _plain():
     return plain, literal
 
 
+@lru_cache
+def _counter():
+    return token_counts.token_counter(BYTES)
+
+
+@lru_cache
+def _aligner():
+    return alignment.Aligner(BYTES, PIECES)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*"ab \n\t\x1c é1!'s▁", "<|endoftext|>", "the", " the", "  "])).map("".join))
 def test_counts_and_ids_by_word_are_those_of_whole_texts(text):
     plain, literal = _plain()
-    assert token_counts.token_counter(BYTES)(text) == len(plain.encode(text, add_special_tokens=False).ids)
-    a, b = alignment.aligner(BYTES, PIECES).ids(text)
-    if len(a):
-        assert a.tolist() == literal.encode(f" {text}", add_special_tokens=False).ids
-        assert b.tolist() == SentencePieceProcessor(model_file=PIECES).encode(text)
+    assert _counter()(text) == len(plain.encode(text, add_special_tokens=False).ids)
+    both = _aligner()
+    if text and "▁" not in text:
+        a, b = both.ids(text)
+        assert a == literal.encode(f" {text}", add_special_tokens=False).ids and b == SentencePieceProcessor(model_file=PIECES).encode(text)
+        assert list(both.align([text])) == [both.align_whole(text)]
     else:
-        assert not text or "▁" in text
+        assert list(both.align([text])) == [alignment.NOTHING]
 
 
 def test_token_counts_encode_each_text_once(spark, tmp_path):
@@ -81,7 +92,7 @@ def test_alignment_matches_a_plain_version(spark):
     rows = [*ODD, *((100 + k, " ".join(rng.choices(["the", "unhappily", "café", "12345", "don't", "xqzzk", "\n\n"], k=rng.randint(1, 30)))) for k in range(60))]
     links, told = defaultdict(list), {}
     for n, (_, text) in enumerate(rows):
-        data, ends, both = f" {text}".encode(), [], alignment.aligner(BYTES, PIECES)
+        data, ends, both = f" {text}".encode(), [], _aligner()
         if not text or "▁" in text:
             continue
         for ids, pieces in ((first.encode(f" {text}", add_special_tokens=False).ids, both.bytes_a), (second.encode(text), both.bytes_b)):

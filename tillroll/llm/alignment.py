@@ -13,23 +13,31 @@ does not give back byte by byte.  Rows come back as often as they are there; an
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.encoding import byte_characters
-from tillroll.llm.spaced import WordTable, spaced_words
+from tillroll.llm.byte_level import byte_level_encoder, token_bytes
 from tillroll.llm.tables import join_by_share, stored
+from tillroll.llm.workers import in_parts, kept
 
 #: Pairs that more than one in so many links hold are sent to every task; there can't be more of them than this.
 COMMON = 200_000
-#: Documents that are written out together.
-_ROWS = 500
+#: Words that a worker remembers; the table is emptied when full.
+MOST_WORDS = 300_000
+#: Longer words seldom come again.
+LONGEST = 40
+#: Number of tokens by A and by B, the groups as text, and the linked ids of each, A's in the upper half of a long.
+Aligned = tuple[int, int, str, bytes]
+NOTHING: Aligned = (0, 0, "", b"")
+_BETWEEN = re.compile(r"\s \s")
 
 
 def common_ranks(a: Sequence[int], b: Sequence[int]) -> tuple[list[int], list[int]]:
@@ -53,69 +61,77 @@ def common_ranks(a: Sequence[int], b: Sequence[int]) -> tuple[list[int], list[in
     return (in_short, in_long) if short is a else (in_long, in_short)
 
 
+def spaced_words(text: str) -> list[str] | None:
+    """The words of a text between single spaces, or None if tokens may depend on more than a word.
+
+    Both tokenizers put the space before a word into the word's first token, and no token runs over the next space.
+    So groups end there, and a text's groups are those of its words in order.  Other white space around a space is
+    the exception.
+    """
+    words = None if _BETWEEN.search(text) else text.split(" ")
+    return words if words and "" not in words else None
+
+
 class Aligner:
-    """Tokens of texts by both tokenizers, and where they end together."""
+    """Groups of tokens that cover the same bytes in both tokenizers' readings of a text."""
 
     def __init__(self, path_a: str, path_b: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
-        of = {c: bytes([b]) for b, c in byte_characters().items()}
-        names = [self.a.id_to_token(k) or "" for k in range(self.a.get_vocab_size())]
-        self.bytes_a = [b"".join(of.get(c, c.encode()) for c in x) for x in names]
+
+        self.a, self.b = byte_level_encoder(path_a, special=False), SentencePieceProcessor(model_file=path_b)
+        with open(path_a, encoding="utf-8") as file:
+            known = token_bytes(json.load(file)["model"]["vocab"])
+        self.bytes_a = [b""] * (max(known.values()) + 1)
+        for data, k in known.items():
+            self.bytes_a[k] = data
         pieces = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(k)[3:-1], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace("▁", " ").encode() for k in pieces]
-        self.sizes_a, self.sizes_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
-        self.words = WordTable(self._encoded)
-
-    def _encoded(self, texts: list[str]) -> list[tuple[bytes, bytes] | bool]:
-        """Ids of each text by A and by B, or False if one of them does not give its bytes back."""
-        out = []
-        for text, a, b in zip(texts, self.a.encode_batch_fast([f" {x}" for x in texts], add_special_tokens=False), self.b.encode(texts, num_threads=1), strict=True):
-            data, ids = f" {text}".encode(), a.ids
-            same = b"".join([self.bytes_a[k] for k in ids]) == data == b"".join([self.bytes_b[k] for k in b])
-            out.append(same and (np.array(ids, np.uint32).tobytes(), np.array(b, np.uint32).tobytes()))
+        self.words: dict[str, Aligned] = {}
+
+    def ids(self, text: str) -> tuple[list[int], list[int]] | None:
+        """Token ids of a space and a text by A and by B, or None if one of them does not give all bytes back."""
+        data, a, b = f" {text}".encode(), self.a(f" {text}"), self.b.encode(text)
+        return (a, b) if b"".join([self.bytes_a[k] for k in a]) == data == b"".join([self.bytes_b[k] for k in b]) else None
+
+    def align_parts(self, text: str, sizes: list[int]) -> list[Aligned] | None:
+        """The groups of a text, dealt out to parts of it with `sizes` bytes at whose ends groups end."""
+        if not (ids := self.ids(text)):
+            return None
+        a, b = ids
+        ends_a = list(accumulate([len(self.bytes_a[k]) for k in a]))
+        in_a, in_b = common_ranks(ends_a, list(accumulate([len(self.bytes_b[k]) for k in b])))
+        pairs = np.array([a[m] << 32 | b[n] for m, n in zip(in_a, in_b, strict=True)], np.int64).tobytes()
+        told, i, j = [], 0, 0
+        for m, n in zip(in_a, in_b, strict=True):
+            told.append(f"{a[i] if m == i else ','.join(map(str, a[i : m + 1]))}|{b[j] if n == j else ','.join(map(str, b[j : n + 1]))}")
+            i, j = m + 1, n + 1
+        closing = np.searchsorted(np.array([ends_a[m] for m in in_a]), np.cumsum(sizes)).tolist()
+        out, group, i, j = [], 0, -1, -1
+        for k in closing:
+            out.append((in_a[k] - i, in_b[k] - j, ";".join(told[group : k + 1]), pairs[8 * group : 8 * k + 8]))
+            group, i, j = k + 1, in_a[k], in_b[k]
         return out
 
-    def ids(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of a text by A and by B."""
-        found = []
-        if text:
-            words = spaced_words(text)
-            found = self.words(words) if words and "" not in words else self._encoded([text])
-        if False in found:
-            found = []
-        a, b = zip(*found, strict=True) if found else ((), ())
-        return np.frombuffer(b"".join(a), np.uint32), np.frombuffer(b"".join(b), np.uint32)
-
-    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-        """Ranks of the tokens in `a` and in `b` that end a group."""
-        return common_ranks(np.cumsum(self.sizes_a[a]).tolist(), np.cumsum(self.sizes_b[b]).tolist())
-
-
-@lru_cache(maxsize=1)
-def aligner(path_a: str, path_b: str) -> Aligner:
-    return Aligner(path_a, path_b)
-
-
-@lru_cache(maxsize=1)
-def _decimals(most: int) -> list[str]:
-    return list(map(str, range(most)))
-
-
-def told_groups(a: np.ndarray, b: np.ndarray, ends: tuple[list[int], list[int]]) -> str:
-    """Groups as text: `a1,a2|b1;a3|b2,b3`, with the ids in order."""
-    names = _decimals(1 << 17)
-    a, b = [names[k] for k in a.tolist()], [names[k] for k in b.tolist()]
-    out, i, j = [], 0, 0
-    for m, n in zip(*ends, strict=True):
-        out.append(f"{a[i] if m == i else ','.join(a[i : m + 1])}|{b[j] if n == j else ','.join(b[j : n + 1])}")
-        i, j = m + 1, n + 1
-    return ";".join(out)
+    def align_whole(self, text: str) -> Aligned:
+        found = self.align_parts(text, [len(text.encode()) + 1]) if text else None
+        return found[0] if found else NOTHING
+
+    def align(self, texts: list[str | None]) -> Iterator[Aligned]:
+        """The groups of each text.  Words that are new to the worker are put together and aligned as one text."""
+        split = [spaced_words(x) if x and "▁" not in x else None for x in texts]
+        fresh = list(set().union(*filter(None, split)) - self.words.keys())
+        if len(self.words) + len(fresh) > MOST_WORDS:
+            self.words.clear()
+            fresh = list(set().union(*filter(None, split)))
+        if fresh:
+            found = self.align_parts(" ".join(fresh), [len(x.encode()) + 1 for x in fresh])
+            self.words.update(zip(fresh, found or map(self.align_whole, fresh), strict=True))
+        for text, words in zip(texts, split, strict=True):
+            n_a, n_b, told, pairs = zip(*map(self.words.__getitem__, words), strict=True) if words else ((0,), (), (), ())
+            yield self.align_whole(text or "") if 0 in n_a else (sum(n_a), sum(n_b), ";".join(told), b"".join(pairs))
+        for word in fresh:
+            if len(word) > LONGEST:
+                del self.words[word]
 
 
 def aligned_documents(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -125,18 +141,14 @@ def aligned_documents(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = aligner(path_a, path_b)
+        both = kept(("aligner", path_a, path_b), lambda: Aligner(path_a, path_b))
         types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32()))
-        for whole in batches:
-            for batch in (whole.slice(k, _ROWS) for k in range(0, len(whole), _ROWS)):
-                rows = []
-                for text in batch.column(1):
-                    a, b = both.ids(text.as_py())
-                    ends = both.groups(a, b)
-                    pairs, times = np.unique(a[ends[0]].astype(np.int64) << 32 | b[ends[1]], return_counts=True)
-                    digest = hashlib.sha256(told_groups(a, b, ends).encode()).hexdigest() if len(a) else ""
-                    rows.append((len(a), len(b), len(ends[0]), digest, pairs, times))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True))], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"])
+        for batch in in_parts(batches):
+            rows = []
+            for n_a, n_b, told, linked in both.align(batch.column(1).to_pylist()):
+                pairs, times = np.unique(np.frombuffer(linked, np.int64), return_counts=True)
+                rows.append((n_a, n_b, len(linked) // 8, hashlib.sha256(told.encode()).hexdigest() if told else "", pairs, times))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True))], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, times array<int>")

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from itertools import repeat
 
+from tillroll.llm.workers import kept
+
 #: Chunks kept by a worker; the table is emptied when full, so memory stays bounded.
 MOST_CHUNKS = 1_500_000
 
@@ -86,7 +87,6 @@ class TextEncoder:
         return b"".join(map(int.to_bytes, ids, repeat(4), repeat("little")))
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
-    return TextEncoder(path)
+    return kept(("encoder", path), lambda: TextEncoder(path))

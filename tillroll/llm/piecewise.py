@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cache
 from os.path import commonprefix
 
 import numpy as np
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tillroll.llm.workers import in_parts
+
 WINDOW = 7
 AIM = 64
 SMALLEST_BLOCK = 4
@@ -103,23 +105,27 @@ def likeness(a: str, b: str) -> float:
     return _alike(a2, b1) if n == 2 * m else 0.0
 
 
-def compare_texts(rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
-    """`rows` with the fingerprint of `text`, the fingerprint of each other text, and how alike the two are.
+def compared(batch: pa.RecordBatch, text: str, others: Sequence[str]) -> pa.RecordBatch:
+    """A batch with the fingerprint of `text`, that of each other text column, and how alike the two are.
 
     The text columns give way to fingerprint, and to <other>_fingerprint and near_<other> for each of `others`.
     """
+    known = cache(piecewise_hash)  # where texts stand beside their neighbours, each comes by twice
+    own = [known(x.as_py()) for x in batch.column(text)]
+    columns = {name: batch.column(name) for name in batch.schema.names if name not in (text, *others)} | {"fingerprint": pa.array(own, pa.string())}
+    for other in others:
+        found = [known(x.as_py()) for x in batch.column(other)]
+        columns |= {f"{other}_fingerprint": pa.array(found, pa.string()), f"near_{other}": pa.array(list(map(likeness, own, found)), pa.float64())}
+    return pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+
+
+def compare_texts(rows: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
+    """`compared` for a whole table."""
     kept = [f for f in rows.schema if f.name not in (text, *others)]
     made = [StructField("fingerprint", StringType()), *(f for x in others for f in (StructField(f"{x}_fingerprint", StringType()), StructField(f"near_{x}", DoubleType())))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # In tables where texts stand beside their neighbours, one comes by again in the next row.
-        known = lru_cache(maxsize=8)(piecewise_hash)
-        for batch in batches:
-            own = [known(x.as_py()) for x in batch.column(text)]
-            columns = [*(batch.column(f.name) for f in kept), pa.array(own, pa.string())]
-            for other in others:
-                found = [known(x.as_py()) for x in batch.column(other)]
-                columns += [pa.array(found, pa.string()), pa.array(list(map(likeness, own, found)), pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*(f.name for f in kept), *(f.name for f in made)])
+        for batch in in_parts(batches):
+            yield compared(batch, text, others)
 
     return rows.mapInArrow(run, StructType([*kept, *made]))

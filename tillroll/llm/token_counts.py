@@ -13,15 +13,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from importlib.metadata import version
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.spaced import WordTable, spaced_words
+from tillroll.llm.byte_level import byte_level_encoder
 from tillroll.llm.tables import join_by_share, stored
+from tillroll.llm.workers import kept
 from tillroll.sources.sinks import versions, write_version
 
 _CACHE = "digest binary, n_tokens long"
@@ -37,7 +37,6 @@ def tokenizer_version(path: str) -> str:
         return hashlib.sha256(file.read() + f"{_library(path)} {version(_library(path))}".encode()).hexdigest()
 
 
-@lru_cache(maxsize=1)
 def token_counter(path: str) -> Callable[[str], int]:
     """A function that counts a text's tokens as the tokenizer's own library does, special strings included."""
     if _library(path) == "sentencepiece":
@@ -46,25 +45,8 @@ def token_counter(path: str) -> Callable[[str], int]:
         pieces = SentencePieceProcessor(model_file=path)
         return lambda text: len(pieces.encode(text))
 
-    import json
-
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    parts = json.loads(tokenizer.to_str())
-    cut = parts["pre_tokenizer"] or {}
-    by_word = parts["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space")
-    special = [x["content"] for x in parts["added_tokens"]]
-    table = WordTable(lambda words: [len(x) for x in tokenizer.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)])
-
-    def count(text: str) -> int:
-        if not by_word or any(x in text for x in special) or not (words := spaced_words(text)):
-            return len(tokenizer.encode(text, add_special_tokens=False))
-        return len(tokenizer.encode(words[0], add_special_tokens=False)) + sum(table(words[1:]))
-
-    return count
+    encode = byte_level_encoder(path, special=True)
+    return lambda text: len(encode(text))
 
 
 def read_counts(spark: SparkSession, path: str, cache: str) -> DataFrame:
@@ -85,7 +67,7 @@ def count_tokens(docs: DataFrame, path: str, cache: str) -> DataFrame:
     misses = copies.join(read_counts(spark, path, cache), "digest", "left_anti").select("digest", F.col("doc_id").alias("first_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = token_counter(path)
+        count = kept(("counter", path), lambda: token_counter(path))
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([count(x.as_py()) for x in batch.column(1)], pa.int64())], ["digest", "n_tokens"])
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import stored
+from tillroll.llm.workers import in_parts, kept
 
 SAMPLE = 8_000
 LANDMARKS = 60
@@ -37,7 +38,9 @@ POWER = 4
 WIDTH = 24
 #: Landmark candidates: pieces of this many characters, and whole words up to WHOLE characters.
 PIECE, WHOLE = 5, 12
-MOST_WORDS = 1_000_000
+#: Words whose likenesses a worker remembers, and texts that it describes at once.
+MOST_WORDS = 500_000
+TOGETHER = 500
 _SPELLED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 _MARKS = "!?.,;:'\"()[]{}|#$%&*-_=+/\\<>~`^@"
 
@@ -227,24 +230,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxi
 def _described(rows: DataFrame, strings: list[str], key: str, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         landmarks = Landmarks(strings)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = landmarks.describe(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.tolist(), pa.list_(pa.float32()))], [key, "likeness"])
 
     return rows.select(F.col(key).cast(kind).alias(key), "text").mapInArrow(run, f"{key} {kind}, likeness array<float>")
 
 
-_LANDMARKS: dict[tuple[str, ...], Landmarks] = {}
-
-
 def toxicity_scores(model: ToxicityModel):
     """A function of a text column that gives each text's probability of being toxic."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         # Kept by the worker between tasks, so that a word is compared with the landmarks once.
-        landmarks = _LANDMARKS.setdefault(tuple(model.landmarks), Landmarks(model.landmarks))
+        landmarks = kept(("landmarks", *model.landmarks), lambda: Landmarks(model.landmarks))
         for some in texts:
-            yield pd.Series(model.scores(landmarks.describe([x if isinstance(x, str) else None for x in some])).astype(float))
+            # The words of many texts take more room than the texts, so a batch is described in parts.
+            parts = [landmarks.describe([x if isinstance(x, str) else None for x in some[k : k + TOGETHER]]) for k in range(0, len(some), TOGETHER)]
+            yield pd.Series(model.scores(np.vstack(parts)).astype(float) if parts else [], dtype=float)
 
     return score
