@@ -195,9 +195,9 @@ def test_stretches_are_found_wherever_a_passage_stands(monkeypatch, together):
             want[k] = gone
     places = [repeats.chosen_places(x.encode())[0].tolist() for x in texts]
     rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), pa.array(places, pa.list_(pa.int32()))], ["id", "text", "places"])
-    runs = [x.select(["run", "owners"]) for x in repeats._runs(1)(iter([rows]))]
+    runs = [x.select(["run", "owners", "found"]) for x in repeats._runs(1)(iter([rows]))]
     found = {}
     for batch in repeats._merge(iter(runs)):
-        for k, spans in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            found[k] = {x for a, b in np.frombuffer(spans, "<i8").reshape(-1, 2).tolist() for x in range(a, b)}
+        for k, _, start, end in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            found.setdefault(k, set()).update(range(start, end))
     assert found == want

@@ -7,8 +7,10 @@ Sorting every suffix of a corpus is out of reach, so places are chosen by conten
 bytes, the one with the least hash of the SEED bytes that follow it.  Equal strings choose the same place, so
 a repeated string has a chosen place that is repeated too, with the same SEED bytes behind it.
 
-1. Hashes of chosen places are counted; those that occur once drop out.
-2. Tasks sort the suffixes at the places that are left and send them on as front-coded runs, dealt out by hash.
+1. Hashes of chosen places are counted; those that occur once drop out.  A hash that a batch of texts holds several
+   times is known to be repeated, so only its first place takes part in the count.
+2. Tasks sort the suffixes at the places that are left and send them on as front-coded runs, dealt out by hash.  Of
+   those with equal surroundings within a run, the earliest settles the others and alone goes on.
 3. Each task merges its runs.  Suffixes that share their first SEED bytes come out one after the other; equal
    surroundings are settled as they pass, and where surroundings differ, each string of LENGTH bytes over the
    place is looked up among those that start earlier.
@@ -25,14 +27,16 @@ import hashlib
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import suffixes
 from tillroll.llm.tables import partitions
+from tillroll.llm.workers import in_parts
 
 LENGTH, SEED = 100, 32
 BEFORE = LENGTH - SEED
@@ -90,6 +94,10 @@ def _mark(data: bytes) -> int:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chosen places with their hash and how many of the batch share it, told with the first of them.
+
+    The others are numbered in `again`, so that places of a common hash can be dealt to many tasks.
+    """
     for batch in batches:
         ids, places, hashes = [], [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -97,40 +105,64 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(np.full(len(at), doc_id))
             places.append(at)
             hashes.append(found)
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else [], t) for x, t in ((([h.view(np.int64) for h in hashes]), pa.int64()), (ids, pa.int64()), (places, pa.int64()))], ["hash", "id", "place"])
+        if not ids:
+            continue
+        found = np.concatenate(hashes).view(np.int64)
+        _, first, times = np.unique(found, return_index=True, return_counts=True)
+        again, n = np.arange(1, len(found) + 1), np.ones(len(found), np.int64)
+        again[first], n[first] = 0, times
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (found, again, n, np.concatenate(ids).astype(np.int64), np.concatenate(places)))], ["hash", "again", "n", "id", "place"])
+
+
+Owner = tuple[int, int, int]
+
+
+def settled(owner: Owner, other: Owner, key: bytes) -> tuple[Owner, tuple[int, ...] | None]:
+    """Of two places (doc_id, mark, place) with the same surroundings: the earlier, and the stretch that the later repeats."""
+    least, later = (owner, other) if owner <= other else (other, owner)
+    size, before = key[LENGTH], len(key) - LENGTH - 1
+    repeats = (least[0], least[2]) < (later[0], later[2]) and before + size >= LENGTH
+    return least, (*later[:2], later[2] - before, later[2] + size) if repeats else None
 
 
 def _runs(parts: int):
     """Sort the suffixes at each document's places and pack them by the task that merges them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[suffixes.Entry]] = defaultdict(list)
-        owners: list[tuple[int, int]] = []
+        held: dict[int, list[tuple[bytes, Owner]]] = defaultdict(list)
 
         def send() -> pa.RecordBatch:
             rows = []
             for part, entries in held.items():
-                used = sorted({e[1] for e in entries})
+                kept: dict[bytes, Owner] = {}
+                found = []
+                for key, owner in entries:
+                    if earlier := kept.get(key):
+                        owner, stretch = settled(earlier, owner, key)
+                        found += stretch or ()
+                    kept[key] = owner
+                used = sorted({x[:2] for x in kept.values()})
                 number = {k: n for n, k in enumerate(used)}
-                entries = sorted((key, number[owner], place) for key, owner, place in entries)
-                rows.append((part, suffixes.packed(entries), np.array([owners[k] for k in used], np.int64).tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "run", "owners"])
+                run = suffixes.packed(sorted((key, number[x[:2]], x[2]) for key, x in kept.items()))
+                rows.append((part, run, np.array(used, np.int64).tobytes(), np.array(found, np.int64).tobytes()))
+            types = (pa.int32(), *[pa.binary()] * 3)
+            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["part", "run", "owners", "found"])
 
         n = 0
         for batch in batches:
             for doc_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 data = _bytes(text)
-                owners.append((doc_id, _mark(data)))
+                mark = _mark(data)
                 for place in sorted(set(places.as_py())):
                     after = data[place : place + LENGTH]
                     if len(after) >= SEED:
                         key = after.ljust(LENGTH, b"\0") + bytes([len(after)]) + data[max(0, place - BEFORE) : place][::-1]
-                        held[zlib.crc32(after[:SEED]) % parts].append((key, len(owners) - 1, place))
+                        held[zlib.crc32(after[:SEED]) % parts].append((key, (doc_id, mark, place)))
                         n += 1
                 if n >= RUN:
                     yield send()
                     held.clear()
-                    owners, n = [], 0
+                    n = 0
         if n:
             yield send()
 
@@ -143,8 +175,8 @@ def _starts(shared: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(first), ~(first & np.append(first[1:], True))
 
 
-def _partly_equal(owners: list[tuple[int, int, int]], keys: list[bytes], shared: list[int]) -> Iterator[tuple[tuple[int, int, int], int, int]]:
-    """(place, start, end) of stretches that start earlier too, for sorted keys and what each shares with the one before.
+def _partly_equal(owners: list[Owner], keys: list[bytes], shared: list[int]) -> Iterator[tuple[int, ...]]:
+    """(doc_id, mark, start, end) of stretches that start earlier too, for sorted keys and what each shares with the one before.
 
     Equal strings hold equal places at equal distances from their start.  So for each distance, two entries hold
     the same string if they share enough bytes behind the place and enough before it.  Both are read from the
@@ -181,16 +213,16 @@ def _partly_equal(owners: list[tuple[int, int, int]], keys: list[bytes], shared:
         most[hits] = back
         least[hits] = np.minimum(least[hits], back)
     for k in np.flatnonzero(most >= 0).tolist():
-        yield owners[k], int(place[k] - most[k]), int(place[k] - least[k]) + LENGTH
+        yield *owners[k][:2], int(place[k] - most[k]), int(place[k] - least[k]) + LENGTH
 
 
-def repeated_stretches(entries: Iterator[tuple[int, tuple[int, int, int], bytes]]) -> Iterator[tuple[tuple[int, int, int], int, int]]:
-    """(place, start, end) of stretches that start earlier too.
+def repeated_stretches(entries: Iterator[tuple[int, Owner, bytes]]) -> Iterator[tuple[int, ...]]:
+    """(doc_id, mark, start, end) of stretches that start earlier too.
 
     `entries` are (shared bytes with the one before, (doc_id, mark, place), key) in order of their keys.  Of
     equal surroundings only the earliest is held, so what is held grows with the different ones.
     """
-    owners: list[tuple[int, int, int]] = []
+    owners: list[Owner] = []
     keys: list[bytes] = []
     lengths: list[int] = []
     for shared, owner, key in entries:
@@ -198,11 +230,9 @@ def repeated_stretches(entries: Iterator[tuple[int, tuple[int, int, int], bytes]
             yield from _partly_equal(owners, keys, lengths)
             owners, keys, lengths = [], [], []
         if keys and keys[-1] == key:
-            least, later = (owners[-1], owner) if owners[-1] <= owner else (owner, owners[-1])
-            size, before = key[LENGTH], len(key) - LENGTH - 1
-            if (least[0], least[2]) < (later[0], later[2]) and before + size >= LENGTH:
-                yield later, later[2] - before, later[2] + size
-            owners[-1] = least
+            owners[-1], stretch = settled(owners[-1], owner, key)
+            if stretch:
+                yield stretch
         else:
             owners.append(owner)
             keys.append(key)
@@ -211,18 +241,21 @@ def repeated_stretches(entries: Iterator[tuple[int, tuple[int, int, int], bytes]
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each repeated stretch, so their number depends on the texts alone."""
+
+    def stretches(found: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, found.reshape(-1, 4).T)], ["id", "mark", "start", "end"])
+
     runs, owners = [], []
     for batch in batches:
-        for run, whose in zip(batch.column(0), batch.column(1), strict=True):
+        for run, whose, found in zip(*batch.columns, strict=True):
             runs.append(suffixes.unpacked(run.as_py()))
             owners.append([tuple(x) for x in np.frombuffer(whose.as_py(), np.int64).reshape(-1, 2).tolist()])
-    found: dict[tuple[int, int], list[int]] = defaultdict(list)
+            yield stretches(np.frombuffer(found.as_py(), np.int64))
     in_order = ((shared, (*owners[k][entry[1]], entry[2]), entry[0]) for shared, k, entry in suffixes.merged(runs))
-    for (doc_id, mark, _), start, end in repeated_stretches(in_order):
-        own = found[doc_id, mark]
-        own += (start, end)
-    spans = [np.array(x, "<i8").tobytes() for x in found.values()]
-    yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in found], pa.int64()), pa.array([k[1] for k in found], pa.int64()), pa.array(spans, pa.binary())], ["id", "mark", "spans"])
+    rest = repeated_stretches(in_order)
+    while some := list(islice(rest, 50_000)):
+        yield stretches(np.array(some, np.int64))
 
 
 def joined(spans: np.ndarray) -> list[tuple[int, int]]:
@@ -237,12 +270,13 @@ def joined(spans: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
-        for text, spans in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
-            data = _bytes(text)
-            mark = _mark(data) if spans else 0
-            own = joined(np.concatenate([np.empty((0, 2), np.int64), *[np.frombuffer(s["spans"], "<i8").reshape(-1, 2) for s in spans or () if s["mark"] == mark]]))
+        for text, spans in zip(batch.column(1), batch.column(2), strict=True):
+            data, own = _bytes(text), []
+            if spans.is_valid:
+                marks, starts, ends = (spans.values.field(k).to_numpy() for k in range(3))
+                own = joined(np.stack([starts, ends], 1)[marks == _mark(data)])
             edges = [0, *(x for span in own for x in span), len(data)]
             rows.append((len(data), [{"start": a, "end": b} for a, b in own], b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -255,12 +289,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     parts = partitions(docs.sparkSession)
     doc_id = F.col("doc_id").cast("bigint")
     texts = docs.select(F.coalesce(doc_id, F.lit(_NO_ID)).alias("id"), F.col("text").cast("string").alias("text"))
-    places = texts.mapInArrow(_places, "hash long, id long, place long")
-    repeated = places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    chosen = places.join(repeated, "hash").groupBy("id").agg(F.collect_list(F.col("place").cast("int")).alias("places"))
-    runs = texts.join(chosen, "id").select("id", "text", "places").mapInArrow(_runs(parts), "part int, run binary, owners binary")
-    found = runs.repartition(parts, "part").select("run", "owners").mapInArrow(_merge, "id long, mark long, spans binary")
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("mark", "spans")).alias("spans"))
+    places = texts.mapInArrow(_places, "hash long, again long, n long, id long, place long")
+    # At most one place of each batch is counted for a hash, so no hash fills a task.
+    times = F.sum("n").over(Window.partitionBy("hash", "again"))
+    chosen = places.withColumn("times", times).where("again > 0 or times > 1").groupBy("id").agg(F.collect_list(F.col("place").cast("int")).alias("places"))
+    runs = texts.join(chosen, "id").select("id", "text", "places").mapInArrow(_runs(parts), "part int, run binary, owners binary, found binary")
+    found = runs.repartition(parts, "part").select("run", "owners", "found").mapInArrow(_merge, "id long, mark long, start long, end long")
+    spans = found.groupBy("id").agg(F.collect_list(F.struct("mark", F.col("start").cast("int"), F.col("end").cast("int"))).alias("spans"))
     cut = texts.join(spans, "id", "left").select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "text", "spans")
     span = "array<struct<start: long, end: long>>"
     return cut.mapInArrow(_cut, f"doc_id long, n_bytes long, removed {span}, kept binary")
