@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import stored
-from tillroll.llm.workers import in_parts, kept
+from tillroll.llm.workers import in_parts, kept, make_room
 
 SAMPLE = 8_000
 LANDMARKS = 60
@@ -157,8 +157,9 @@ def find_landmarks(sample: DataFrame, most: int = LANDMARKS) -> list[str]:
     """The strings that mark toxic texts of `sample` (text, toxic) best, no two of them much alike."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         toxic, clean = Counter(), Counter()
-        for batch in batches:
+        for batch in in_parts(batches):
             for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 (toxic if label else clean).update(set().union(*map(_pieces, text_words(text.as_py()))))
         names = [*(toxic.keys() | clean.keys())]
@@ -229,7 +230,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxi
 
 def _described(rows: DataFrame, strings: list[str], key: str, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        landmarks = Landmarks(strings)
+        landmarks = kept(("landmarks", *strings), lambda: Landmarks(strings))
         for batch in in_parts(batches):
             found = landmarks.describe(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.tolist(), pa.list_(pa.float32()))], [key, "likeness"])

@@ -11,6 +11,11 @@ T = TypeVar("T")
 _KEPT: dict[Hashable, object] = {}
 
 
+def make_room() -> None:
+    """Drop what the worker keeps, for a task that gathers much of its own."""
+    _KEPT.clear()
+
+
 def kept(key: Hashable, make: Callable[[], T]) -> T:
     """What `make` gives, kept by the worker from task to task until another key is asked for.
 
@@ -18,7 +23,7 @@ def kept(key: Hashable, make: Callable[[], T]) -> T:
     those of the next.
     """
     if key not in _KEPT:
-        _KEPT.clear()
+        make_room()
         _KEPT[key] = make()
     return _KEPT[key]
 
