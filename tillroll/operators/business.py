@@ -239,10 +239,11 @@ def return_rates(sales: DataFrame, returns: DataFrame, by: str = "stock_code") -
                                  F.sum("amount").cast(MONEY).alias("sold_value"))
     back = returns.groupBy(by).agg((-F.sum("quantity")).cast("long").alias("returned_units"),
                                    (-F.sum("amount")).cast(MONEY).alias("returned_value"))
-    joined = sold.join(back, by, "full_outer")
+    # A blank code is null on both sides and still one code.
+    joined = sold.join(back.withColumnRenamed(by, "_back"), F.col(by).eqNullSafe(F.col("_back")), "full_outer")
     zero = F.lit(0)
     return joined.select(
-        by,
+        F.coalesce(by, "_back").alias(by),
         F.coalesce("sold_units", zero).cast("long").alias("sold_units"),
         F.coalesce("sold_value", zero).cast(MONEY).alias("sold_value"),
         F.coalesce("returned_units", zero).cast("long").alias("returned_units"),

@@ -8,13 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import is_cancelled, is_valid_sale, line_amount
 from tillroll.operators import clean
 from tillroll.plans import common
 from tillroll.session import checkpointed, job_dir
-from tillroll.sources import exports
+from tillroll.sources import exports, workbooks
 from tillroll.sources.publish import publish_tables, published_tables
 from tillroll.sources.sinks import latest_version, new_version_id, refuse_raw_zone, write_table
-from tillroll.sources.tables import read_export_rows
+from tillroll.sources.tables import read_export_rows, read_workbook_files
 
 
 def ingest_export_rows(rows: DataFrame, out: str, raw_root: str | None = None) -> DataFrame:
@@ -35,6 +36,41 @@ def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> Da
     return ingest_export_rows(rows, out or job_dir(spark, "exports"), raw_root=root)
 
 
+def _decoded_workbooks(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """All workbooks decoded once and kept, with the names of unreadable ones in a quarantine table."""
+    decoded = write_table(workbooks.decode_files(read_workbook_files(spark, root)), f"{out}/decoded", raw_root=root)
+    write_table(workbooks.file_states(decoded).where("not readable").select("file"), f"{out}/unreadable", raw_root=root)
+    return decoded
+
+
+def ingest_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Read the shops' workbooks, every sheet of each, into untyped export rows, setting unreadable files aside."""
+    return workbooks.sheet_rows(_decoded_workbooks(spark, root, out or job_dir(spark, "workbooks")))
+
+
+def load_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the shops' workbooks into the three cleaned tables, and report what came of every file.
+
+    Rows are typed once and stored with their status; the tables, the quarantine of rejected rows and the report are
+    made from that.  Every write is a new version, so a rerun leaves each row in the newest one exactly once.
+    """
+    out = out or job_dir(spark, "workbook_load")
+    decoded = _decoded_workbooks(spark, root, out)
+    typed = write_table(exports.parse_export_rows(workbooks.sheet_rows(decoded)), f"{out}/typed", raw_root=root)
+    write_table(exports.quarantine(typed), f"{out}/rejected", raw_root=root)
+    ok = typed.where("status = 'ok'")
+    publish_tables(clean.normalize_lines(ok), f"{out}/tables", raw_root=root)
+    rejected = F.col("status").isin("missing_key", "bad_quantity", "bad_date", "bad_price")
+    fine, sale = F.col("status") == "ok", is_valid_sale()
+    counts = typed.groupBy("file").agg(
+        F.count("*").alias("rows"), F.count_if(fine).alias("ok_rows"), F.count_if(rejected).alias("rejected_rows"),
+        F.count_if(fine & sale).alias("sales_lines"), F.count_if(fine & is_cancelled()).alias("return_lines"),
+        F.sum(F.when(fine & sale, line_amount())).cast("decimal(38,3)").alias("revenue"))
+    files = workbooks.file_states(decoded).join(counts, "file", "left")
+    return files.na.fill(0, ["rows", "ok_rows", "rejected_rows", "sales_lines", "return_lines"]).withColumn(
+        "revenue", F.coalesce("revenue", F.lit(0).cast("decimal(38,3)")))
+
+
 INGEST_EXPORTS_SQL = r"""
 WITH c AS (
   SELECT file, sheet, row_number,
@@ -207,7 +243,7 @@ def business_questions(spark: SparkSession, root: str, published: str | None = N
     return out
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def ingest_workbook_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Decode every ``.xlsx`` workbook under ``folder`` (one task per workbook) and
     ingest its rows like :func:`ingest_exports`: good lines and quarantine."""
     from tillroll.sources.workbooks import read_workbooks

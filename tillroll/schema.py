@@ -28,6 +28,11 @@ EXPORT_ROWS = T.StructType([
     T.StructField("country", T.StringType()),
 ])
 
+WORKBOOKS = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SERIES_HISTORY = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("month", T.DateType()),

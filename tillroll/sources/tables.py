@@ -25,6 +25,10 @@ def read_export_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema.EXPORT_ROWS).parquet(table_path(root, "export_rows"))
 
 
+def read_workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schema.WORKBOOKS).parquet(table_path(root, "workbooks"))
+
+
 def read_series_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema.SERIES_HISTORY).parquet(table_path(root, "series_history"))
 

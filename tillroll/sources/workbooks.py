@@ -1,8 +1,8 @@
 """Reading branch ``.xlsx`` workbooks into export rows.
 
-Each workbook is one file, decoded by one task: Spark lists the files with the
-``binaryFile`` source and ``mapInPandas`` turns each into its cells, so a folder
-of thousands of workbooks is read in parallel.  An ``.xlsx`` file is a zip of
+Workbooks come from a folder or from a table with their bytes, and many are
+decoded side by side, each by one task.  A file that is cut short or no workbook
+is told by name and stops no other.  An ``.xlsx`` file is a zip of
 XML parts; the decoder reads the sheet list, the shared-string table and each
 sheet's rows (streamed with ``iterparse``), and emits one row per spreadsheet
 row after the header with every cell as text, exactly as ``export_rows`` holds
@@ -15,11 +15,16 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillroll import schema
 
@@ -39,6 +44,9 @@ MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 FIELDS = [f.name for f in schema.EXPORT_ROWS.fields]
+ARROW = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}
+#: What a file that is cut short or no workbook raises: no zip file, a broken or missing part, a reference to nowhere.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, KeyError, IndexError, ValueError, NotImplementedError, RuntimeError)
 CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -50,7 +58,22 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    """A text, put together from its formatted runs; reading aids beside it don't count."""
+    runs = [node, *node.findall(f"{MAIN}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{MAIN}t"))
+
+
+def plain_number(text: str) -> str:
+    """A stored number as a plain decimal of at most 15 significant digits, which is what a spreadsheet shows."""
+    try:
+        number = Decimal(f"{float(text):.15g}")
+    except (ValueError, InvalidOperation):
+        return text
+    if not number.is_finite():
+        return text
+    plain = f"{number:f}"
+    plain = plain.rstrip("0").rstrip(".") if "." in plain else plain
+    return "0" if plain == "-0" else plain
 
 
 def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -82,33 +105,34 @@ def _cell_value(cell, strings: list[str]) -> str | None:
         return None
     if kind == "s":
         return strings[int(value.text)]
-    return value.text
+    return plain_number(value.text) if kind in (None, "n") else value.text
 
 
 def _sheet_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
     with book.open(part) as fh:
+        number = 0
         for _, node in ElementTree.iterparse(fh):
             if node.tag != f"{MAIN}row":
                 continue
-            number = int(node.get("r"))
+            number = int(node.get("r") or number + 1)
             cells = {}
             for position, cell in enumerate(node.iter(f"{MAIN}c")):
                 ref = cell.get("r")
                 col = _column_index(CELL_REF.match(ref).group(1)) if ref else position
-                cells[col] = _cell_value(cell, strings)
+                cells[col] = _cell_value(cell, strings) or None
             yield number, cells
             node.clear()
 
 
 def decode_workbook(content: bytes, name: str) -> list[tuple]:
-    """Rows (file, sheet, row_number, eight cells) of every sheet after its header."""
+    """Rows (file, sheet, row_number, eight cells) of every sheet below row 1, which names the columns."""
     out = []
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings = _shared_strings(book)
         for sheet, part in _sheets(book):
-            columns = None
+            columns = {}
             for number, cells in _sheet_rows(book, part, strings):
-                if columns is None:
+                if number == 1:
                     columns = {i: HEADER_FIELDS.get((v or "").strip()) for i, v in cells.items()}
                     continue
                 values = {f: None for f in FIELDS[3:]}
@@ -127,6 +151,42 @@ def _relative(path: str, base: str) -> str:
     return plain[len(plain_base):] if plain.startswith(plain_base) else path
 
 
+#: A row of a sheet, or, without a sheet, a file and whether it could be read.
+DECODED = StructType([*schema.EXPORT_ROWS.fields, StructField("readable", BooleanType())])
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Every sheet row of every workbook in ``files`` (file, content), and one row that tells how each file fared.
+
+    Decoding costs far more than moving the files, so they are dealt over all tasks first, even if the table that
+    holds them has few parts.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                try:
+                    rows, readable = decode_workbook(content.as_py() or b"", name), True
+                except UNREADABLE:
+                    rows, readable = [], False
+                rows = [(*row, None) for row in rows] + [(name, *[None] * 10, readable)]
+                columns = zip(zip(*rows, strict=True), DECODED.fields, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x, ARROW[f.dataType.typeName()]) for x, f in columns], DECODED.names)
+
+    return files.select("file", "content").repartition(tasks, "file").mapInArrow(decode, DECODED)
+
+
+def sheet_rows(decoded: DataFrame) -> DataFrame:
+    """The export rows of :func:`decode_files` that hold a value."""
+    return decoded.where(F.col("sheet").isNotNull() & F.coalesce(*FIELDS[3:]).isNotNull()).select(*FIELDS)
+
+
+def file_states(decoded: DataFrame) -> DataFrame:
+    """file and readable of every workbook."""
+    return decoded.where(F.col("sheet").isNull()).select("file", "readable")
+
+
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Every sheet row of every workbook under ``folder`` as an export row.
 
