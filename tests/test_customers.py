@@ -7,6 +7,7 @@ from sqlcheck import assert_matches_sql
 
 CASES = [
     (customers.rfm_segment_summary, customers.RFM_SEGMENT_SUMMARY_SQL),
+    (customers.segment_migration, customers.SEGMENT_MIGRATION_SQL),
     (customers.customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
     (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
     (customers.retention_curve, customers.RETENTION_CURVE_SQL),

@@ -97,6 +97,38 @@ def test_compare_picks_lowest_mape(spark, small_root):
             assert not best
 
 
+def _next_months(month, n):
+    return [dt.date(month.year + (month.month - 1 + h) // 12, (month.month - 1 + h) % 12 + 1, 1) for h in range(1, n + 1)]
+
+
+def test_next_months_use_the_best_method_on_the_whole_series(spark, small_root):
+    _, rows = duckdb_result(forecasting.HOLDOUT_SPLIT_SQL + " ORDER BY series_id, month", small_root)
+    series, scores = {}, {}
+    for sid, month, y, _ in rows:
+        series.setdefault(sid, []).append((month, y))
+    for r in forecasting.forecast_compare(spark, small_root).collect():
+        if r["mape"] is not None:
+            scores.setdefault(r["series_id"], []).append((r["mape"], r["method"]))
+    want = {}
+    for sid, values in series.items():
+        ys, n = [y for _, y in values], len(values)
+        least = min(scores.get(sid, [(0, "")]))[0]
+        method = min((m for s, m in scores.get(sid, []) if s - least < 1e-9), default="seasonal_naive")
+        if method == "smoothing":
+            ahead = _holt_winters(ys, 6)
+        elif method == "linear":
+            mid, mean = (n - 1) / 2, sum(ys) / n
+            slope = sum((t - mid) * (y - mean) for t, y in enumerate(ys)) / sum((t - mid) ** 2 for t in range(n))
+            ahead = [mean + slope * (n - 1 + h - mid) for h in range(1, 7)]
+        else:
+            ahead = ys[n - 12 : n - 6]
+        want |= {(sid, m): (method, f) for m, f in zip(_next_months(values[-1][0], 6), ahead)}
+    got = {(r["series_id"], r["month"]): r for r in forecasting.forecast_next_months(spark, small_root).collect()}
+    assert got.keys() == want.keys() and len({m for m, _ in want.values()}) == 3
+    for key, (method, value) in want.items():
+        assert got[key]["method"] == method and got[key]["forecast"] == pytest.approx(value, rel=1e-7, abs=1e-7)
+
+
 def test_sales_forecast_job_writes_forecasts(spark, small_root, tmp_path):
     out = str(tmp_path / "fc")
     result = forecasting.sales_forecast_job(spark, small_root, out=out).collect()

@@ -3,18 +3,15 @@
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one task.
 These helpers keep the work spread out, the way a range partitioner does:
 
-1. sample the sort key and fix ``k - 1`` boundaries as literals (the sample and the
-   boundaries are bounded by ``k``, not by the data);
-2. give every row the number of its key range, a deterministic function of the
-   key, so a retried task computes the same bucket;
-3. count (and sum) each bucket -- at most ``k`` rows reach the driver -- and turn
-   those totals into per-bucket offsets;
-4. rank inside each bucket with a window partitioned by bucket, and add the offset.
+1. deal rows out by ranges of the sort key, with Spark's own range partitioner, and store the number
+   of its range with every row;
+2. count (and sum) each range -- one row per range reaches the driver -- and turn those totals into
+   offsets;
+3. rank inside each range with a window, and add the range's offset.
 
 The boundaries only affect balance, never the answer.  The sort key must be a
 total order (append a unique column such as ``customer_id`` to break ties) and
-must not contain nulls.  The input is checkpointed once, because the helper
-reads it several times.
+must not contain nulls.  The dealt rows are checkpointed, because they are read twice.
 """
 
 from __future__ import annotations
@@ -42,22 +39,6 @@ class Ranked:
     totals: dict
 
 
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of boundaries strictly below ``key``, as a balanced CASE tree."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key > bounds[mid], _bucket_expr(key, bounds, mid + 1, hi)).otherwise(
-        _bucket_expr(key, bounds, lo, mid)
-    )
-
-
-def _literal_key(row, fields) -> Column:
-    return F.struct(*[
-        F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields)
-    ])
-
-
 def rank_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -74,64 +55,34 @@ def rank_rows(
     wanted.  ``buckets`` is the number of ranges ranked side by side, as many as there
     are shuffle partitions by default.  Returns the ranked DataFrame with the row count and the column totals.
     """
+    spark = df.sparkSession
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    base = checkpointed(df.withColumn(KEY, key))
-    n = base.count()
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if buckets > 1 and n:
-        fraction = min(1.0, 40.0 * buckets / n)
-        sample = [r[0] for r in base.select(KEY).sample(False, fraction, seed).orderBy(KEY).collect()]
-        picks = sorted({tuple(sample[(j * len(sample)) // buckets]) for j in range(1, buckets) if sample})
-        fields = base.schema[KEY].dataType.fields
-        bounds = [_literal_key(p, fields) for p in picks]
-        bucket_col = _bucket_expr(F.col(KEY), bounds, 0, len(bounds)) if bounds else F.lit(0)
-    else:
-        bucket_col = F.lit(0)
-    bucketed = base.withColumn(BUCKET, bucket_col)
-
-    per_bucket = bucketed.groupBy(BUCKET).agg(
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.withColumn(KEY, key).repartitionByRange(buckets, KEY)
+    # Stored with the rows, so later steps agree on the range of each.
+    base = checkpointed(ranges.withColumn(BUCKET, F.spark_partition_id()))
+    per_bucket = base.groupBy(BUCKET).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)]
-    ).collect()
-    width = max([r[BUCKET] for r in per_bucket], default=0) + 1
-    counts = [0] * width
-    totals = [[0] * width for _ in sums]
-    for r in per_bucket:
-        counts[r[BUCKET]] = r["_n"]
-        for i in range(len(sums)):
-            totals[i][r[BUCKET]] = r[f"_s{i}"] or 0
-
-    def offsets(values):
-        out, running = [], 0
-        for v in values:
-            out.append(running)
-            running += v
-        return out, running
-
-    count_offsets, _ = offsets(counts)
+    ).orderBy(BUCKET).collect()
+
+    offsets, running = [], [0] * (1 + len(sums))
+    for bucket, *own in per_bucket:
+        offsets.append((bucket, *running))
+        running = [a + (b or 0) for a, b in zip(running, own)]
+    fields = {c: base.schema[c].dataType for c in sums}
+    types = ["double" if t.typeName() in ("double", "float") else f"decimal(38,{t.scale})" if t.typeName() == "decimal" else "long"
+             for t in fields.values()]
+    schema = ", ".join([f"{BUCKET} int, _o long", *[f"_o{i} {t}" for i, t in enumerate(types)]])
+    rows = [(b, n, *[float(x) if t == "double" else Decimal(x) if t != "long" else x for x, t in zip(own, types)])
+            for b, n, *own in offsets]
+    # One row for each range.
+    bucketed = base.join(F.broadcast(spark.createDataFrame(rows, schema)), BUCKET)
     w = Window.partitionBy(BUCKET).orderBy(KEY)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    idx = F.col(BUCKET) + 1
-    ranked = bucketed.withColumn(
-        rank_col,
-        F.element_at(F.array(*[F.lit(o).cast("long") for o in count_offsets]), idx)
-        + F.row_number().over(w),
-    )
-    grand = {}
-    for i, c in enumerate(sums):
-        sum_offsets, grand[c] = offsets(totals[i])
-        dtype = bucketed.schema[c].dataType
-        if isinstance(grand[c], Decimal) or dtype.typeName() == "decimal":
-            sum_type = f"decimal(38,{dtype.scale})"
-        elif dtype.typeName() in ("double", "float"):
-            sum_type = "double"
-        else:
-            sum_type = "long"
-        ranked = ranked.withColumn(
-            f"cum_{c}",
-            (F.element_at(F.array(*[F.lit(o).cast(sum_type) for o in sum_offsets]), idx)
-             + F.sum(c).over(running)).cast(sum_type),
-        )
-    return Ranked(ranked.drop(KEY, BUCKET), n, grand)
+    up_to = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = bucketed.select(
+        *df.columns, (F.col("_o") + F.row_number().over(w)).alias(rank_col),
+        *[(F.col(f"_o{i}") + F.sum(c).over(up_to)).cast(t).alias(f"cum_{c}") for i, (c, t) in enumerate(zip(sums, types))])
+    return Ranked(ranked, running[0], dict(zip(sums, running[1:])))
 
 
 def ntile_of_rank(rank: Column, n: Column | int, tiles: int) -> Column:

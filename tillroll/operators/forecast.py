@@ -174,6 +174,32 @@ def forecast_compare(forecasts: dict[str, DataFrame], keys: Sequence[str] = ("se
         *keys, "method", "mape", "skipped", "is_best")
 
 
+def best_methods(scores: DataFrame, keys: Sequence[str] = ("series_id",), otherwise: str = "seasonal_naive") -> DataFrame:
+    """The method of lowest MAPE of every series; within 1e-9 the first name wins, and without any MAPE `otherwise`."""
+    least = F.min("mape").over(Window.partitionBy(*keys))
+    near = F.when(F.col("mape") - F.col("_least") < 1e-9, F.col("method"))
+    return scores.withColumn("_least", least).groupBy(*keys).agg(F.coalesce(F.min(near), F.lit(otherwise)).alias("method"))
+
+
+def forecast_next(prepared: DataFrame, methods: DataFrame, keys: Sequence[str] = ("series_id",), horizon: int = 6) -> DataFrame:
+    """Forecast the `horizon` months after each series' last with the method that `methods` names for it.
+
+    The whole series is what the method learns from, held-out months included; each series is fitted once.
+    """
+    keys = list(keys)
+    known = prepared.join(methods, keys).withColumn("part", F.lit("train"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    coming = known.where("t = n_months - 1").withColumn("_h", ahead).withColumn("part", F.lit("test")).withColumn(
+        "month", F.add_months("month", F.col("_h"))).withColumn("t", F.col("t") + F.col("_h")).withColumn("y", F.lit(None).cast("double"))
+    months = known.unionByName(coming.drop("_h"))
+    forecasters = {"seasonal_naive": forecast_seasonal_naive, "linear": forecast_linear, "smoothing": forecast_smoothing}
+    out = None
+    for method, run in forecasters.items():
+        own = run(months.where(F.col("method") == method), keys).select(*keys, "month", F.lit(method).alias("method"), "forecast")
+        out = own if out is None else out.unionByName(own)
+    return out
+
+
 def monthly_series(sales: DataFrame, keys: Sequence[str] = ("country",), drop_partial_last: bool = True) -> DataFrame:
     """Gap-free monthly revenue and units per key over one shared calendar.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import ntile_of_rank, rank_rows
 from tillroll.operators.clean import classify_first_match
+from tillroll.session import checkpointed
 
 MONEY = "decimal(38,3)"
 
@@ -68,6 +69,47 @@ def rfm_scores(base: DataFrame, tiles: int = 5) -> DataFrame:
     return df
 
 
+def quarter_snapshots(customer_sales: DataFrame) -> DataFrame:
+    """customer_id, recency, frequency and monetary at every quarter start after a customer's first sale.
+
+    Snapshots lie after the day of the earliest sale and not after that of the latest.  An invoice counts from its
+    first line on, even if its lines are dated apart.  Sales are summed by customer and quarter first; what is then
+    held for a customer grows with the quarters only.
+    """
+    day, quarter = F.to_date("invoice_ts"), F.trunc(F.to_date("invoice_ts"), "quarter")
+    orders = customer_sales.groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("invoice_ts"))
+    starts = orders.groupBy("customer_id", quarter.alias("q")).agg(F.count("*").alias("n"))
+    spent = customer_sales.groupBy("customer_id", quarter.alias("q")).agg(F.sum("amount").cast(MONEY).alias("paid"), F.max(day).alias("last"))
+    quarters = spent.join(starts, ["customer_id", "q"], "left").groupBy("customer_id").agg(
+        F.collect_list(F.struct("q", "last", F.coalesce("n", F.lit(0)).alias("n"), "paid")).alias("quarters"), F.min("q").alias("first"))
+    latest = customer_sales.agg(F.max(day)).scalar()
+    # The quarter start on the very day of a first sale is no snapshot for it: that sale lies on the day itself.
+    after = F.add_months("first", 3)
+    listed = quarters.where(after <= latest).withColumn("snapshot", F.explode(F.sequence(after, latest, F.expr("INTERVAL 3 MONTH"))))
+    past = F.filter("quarters", lambda x: x["q"] < F.col("snapshot"))
+    last = F.array_max(F.transform(past, lambda x: x["last"]))
+    total = F.aggregate(past, F.lit(0).cast(MONEY), lambda a, x: (a + x["paid"]).cast(MONEY))
+    return listed.select("snapshot", "customer_id", F.datediff("snapshot", last).cast("int").alias("recency"),
+                         F.aggregate(past, F.lit(0).cast("long"), lambda a, x: a + x["n"]).alias("frequency"), total.alias("monetary"))
+
+
+def segment_migration(customer_sales: DataFrame) -> DataFrame:
+    """Customers who moved from one segment to another between consecutive quarter starts.
+
+    All snapshots are ranked together: ranks run over (snapshot, score), and those of earlier snapshots are taken off.
+    """
+    df = checkpointed(quarter_snapshots(customer_sales))
+    sizes = df.groupBy("snapshot").agg(F.count("*").alias("_size"))
+    # One row for each quarter.
+    before = sizes.withColumn("_before", F.sum("_size").over(Window.orderBy("snapshot")) - F.col("_size"))
+    df = df.join(F.broadcast(before), "snapshot")
+    for score, value in {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}.items():
+        ranked = rank_rows(df, [F.col("snapshot"), value, F.col("customer_id")], rank_col="_rank").df
+        df = ranked.withColumn(score, ntile_of_rank(F.col("_rank") - F.col("_before"), F.col("_size"), 5)).drop("_rank")
+    moves = rfm_segments(df).withColumn("from_segment", F.lag("segment").over(Window.partitionBy("customer_id").orderBy("snapshot")))
+    return moves.groupBy("snapshot", "from_segment", F.col("segment").alias("to_segment")).agg(F.count("*").alias("customers"))
+
+
 def segment_rules(high: int = 4) -> list[tuple[str, Column]]:
     """Eight disjoint rules mapping high/low R, F, M flags to segment names."""
     flag = lambda c: F.col(c) >= high

@@ -25,6 +25,30 @@ def _segments(spark: SparkSession, root: str) -> DataFrame:
     return rfm.rfm_segmentation(_known(lines), as_of=as_of)
 
 
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """How many known customers move between RFM segments from each quarter to the next."""
+    return rfm.segment_migration(common.customer_sales(spark, root))
+
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH s AS (SELECT * FROM ({VALID_SALES_SQL}) WHERE customer_id IS NOT NULL),
+d AS (SELECT min(CAST(invoice_ts AS DATE)) AS a, max(CAST(invoice_ts AS DATE)) AS z FROM s),
+q AS (SELECT CAST(unnest(generate_series(date_trunc('quarter', a), CAST(z AS TIMESTAMP), INTERVAL 3 MONTH)) AS DATE) AS snapshot, a FROM d),
+b AS (SELECT snapshot, customer_id, snapshot - max(CAST(invoice_ts AS DATE)) AS r, count(DISTINCT invoice) AS f, sum(amount) AS m
+      FROM q JOIN s ON invoice_ts < snapshot WHERE snapshot > a GROUP BY 1, 2),
+t AS (SELECT *, ntile(5) OVER (PARTITION BY snapshot ORDER BY r DESC, customer_id) >= 4 AS hr,
+             ntile(5) OVER (PARTITION BY snapshot ORDER BY f, customer_id) >= 4 AS hf,
+             ntile(5) OVER (PARTITION BY snapshot ORDER BY m, customer_id) >= 4 AS hm FROM b),
+g AS (SELECT snapshot, customer_id,
+             CASE WHEN hm THEN CASE WHEN hr AND hf THEN 'champion' WHEN hr THEN 'promising_high_value'
+                                    WHEN hf THEN 'at_risk_high_value' ELSE 'lapsed_high_value' END
+                  ELSE CASE WHEN hr AND hf THEN 'regular' WHEN hr THEN 'new' WHEN hf THEN 'fading' ELSE 'lost' END END AS segment FROM t)
+SELECT snapshot, from_segment, to_segment, count(*)::BIGINT AS customers
+FROM (SELECT snapshot, segment AS to_segment, lag(segment) OVER (PARTITION BY customer_id ORDER BY snapshot) AS from_segment FROM g)
+GROUP BY 1, 2, 3
+"""
+
+
 def rfm_segmentation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score every known customer on recency, frequency and spend; write the segment table."""
     target = out or job_dir(spark, "rfm_segments")

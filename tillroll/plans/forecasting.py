@@ -70,6 +70,13 @@ def forecast_compare(spark: SparkSession, root: str) -> DataFrame:
     }, KEYS)
 
 
+def forecast_next_months(spark: SparkSession, root: str) -> DataFrame:
+    """The coming six months of every series, by the method that did best on its held-out months."""
+    best = forecast.best_methods(forecast_compare(spark, root), KEYS)
+    prepared = forecast.prepare_series(read_series_history(spark, root), KEYS)
+    return forecast.forecast_next(checkpointed(prepared), best, KEYS)
+
+
 def monthly_series(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free monthly revenue and units per country, without a partial final month."""
     return forecast.monthly_series(common.sales(spark, root), ["country"])
