@@ -20,8 +20,8 @@ from tillroll.sources.tables import read_export_rows, read_workbook_files
 
 def ingest_export_rows(rows: DataFrame, out: str, raw_root: str | None = None) -> DataFrame:
     """Type and validate export rows; write ``out/lines`` (ok rows) and
-    ``out/quarantine`` (rejected rows with their status).  Both are overwritten,
-    so a rerun after a stop leaves each row written exactly once."""
+    ``out/quarantine`` (rejected rows with their status).  Each run writes new
+    versions of both, so after a rerun the newest hold each row exactly once."""
     spark = rows.sparkSession
     refuse_raw_zone(spark, out, raw_root)
     parsed = checkpointed(exports.parse_export_rows(rows))
