@@ -1,7 +1,8 @@
-"""The three streaming jobs."""
+"""The streaming jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schema
+from tillroll.operators import rfm
 from tillroll.operators.clean import normalize_lines, tag_by_purpose, valid_sales
 from tillroll.schema import CLEAN_COLUMNS
 from tillroll.session import job_dir
@@ -157,6 +159,75 @@ def stream_monthly_kpis(spark: SparkSession, root: str, out: str | None = None,
     return published_monthly(spark, base)
 
 
+#: Shares of a customer's invoices that are kept apart, so that no account's state sits in one row.
+SHARES = 64
+#: Limits of a high score, fixed so that no customer's segment depends on another's.
+AS_OF, RECENT_DAYS, MANY_ORDERS, MUCH_SPENT = dt.date(2024, 12, 10), 100, 8, 4500
+
+
+def rfm_batch(out: str):
+    """foreachBatch handler that publishes the segments of the customers whose shares a batch changed.
+
+    The stream's own state holds each share's invoices, so an invoice counts once however its lines arrive.  A batch
+    that is run again after a stop writes equal rows under its number, and readers take one row of the latest number.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            changed.write.mode("append").parquet(f"{out}/shares")
+            touched = changed.select("customer_id").distinct()
+            shares = spark.read.schema(changed.schema).parquet(f"{out}/shares").join(touched, "customer_id", "left_semi")
+            newest = shares.groupBy("customer_id", "share").agg(F.max(F.struct("batch_id", "last", "orders", "paid")).alias("s"))
+            customers = newest.groupBy("customer_id").agg(
+                F.datediff(F.lit(AS_OF), F.max("s.last")).cast("int").alias("recency"), F.sum("s.orders").alias("frequency"),
+                F.sum("s.paid").cast("decimal(38,3)").alias("monetary"))
+            high = {"r_score": F.col("recency") <= RECENT_DAYS, "f_score": F.col("frequency") >= MANY_ORDERS, "m_score": F.col("monetary") >= MUCH_SPENT}
+            segments = rfm.rfm_segments(customers.withColumns({c: F.when(x, 5).otherwise(1) for c, x in high.items()})).drop(*high)
+            segments.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/segments")
+        finally:
+            changed.unpersist()
+    return handle
+
+
+def published_segments(spark: SparkSession, out: str) -> DataFrame:
+    """The newest segment of every customer; no rows before the first valid sale."""
+    columns = "customer_id bigint, recency int, frequency bigint, monetary decimal(38,3), segment string"
+    if not path_exists(spark, f"{out}/segments"):
+        return spark.createDataFrame([], columns)
+    rows = spark.read.schema(f"{columns}, batch_id long").parquet(f"{out}/segments")
+    newest = rows.groupBy("customer_id").agg(F.max(F.struct("batch_id", "recency", "frequency", "monetary", "segment")).alias("s"))
+    return newest.select("customer_id", "s.recency", "s.frequency", "s.monetary", "s.segment")
+
+
+def stream_rfm_refresh(spark: SparkSession, root: str, out: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Refresh the RFM segments of the customers that arriving lines touch; return the published table."""
+    base = out or _folder(spark, "rfm_refresh", root)
+    refuse_raw_zone(spark, base, root)
+    stream = read_stream(spark, root, "invoice_lines", schema.INVOICE_LINES, max_files_per_trigger)
+    sales = valid_sales(normalize_lines(stream)).where(F.col("customer_id").isNotNull())
+    shares = sales.groupBy("customer_id", F.pmod(F.xxhash64("invoice"), F.lit(SHARES)).alias("share")).agg(
+        F.max(F.to_date("invoice_ts")).alias("last"), F.size(F.collect_set("invoice")).cast("long").alias("orders"),
+        F.sum("amount").cast("decimal(38,3)").alias("paid"))
+    _run(shares.writeStream.outputMode("update").foreachBatch(rfm_batch(base))
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    return published_segments(spark, base)
+
+
+STREAM_RFM_REFRESH_SQL = """
+WITH c AS (SELECT customer_id, CAST(DATE '2024-12-10' - max(CAST(invoice_ts AS DATE)) AS INTEGER) AS recency,
+                  count(DISTINCT invoice)::BIGINT AS frequency, CAST(sum(quantity * price) AS DECIMAL(38,3)) AS monetary
+           FROM invoice_lines WHERE NOT starts_with(invoice, 'C') AND quantity > 0 AND price > 0 AND customer_id IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN monetary >= 4500
+               THEN CASE WHEN recency <= 100 AND frequency >= 8 THEN 'champion' WHEN recency <= 100 THEN 'promising_high_value'
+                         WHEN frequency >= 8 THEN 'at_risk_high_value' ELSE 'lapsed_high_value' END
+               ELSE CASE WHEN recency <= 100 AND frequency >= 8 THEN 'regular' WHEN recency <= 100 THEN 'new'
+                         WHEN frequency >= 8 THEN 'fading' ELSE 'lost' END END AS segment
+FROM c
+"""
+
+
 def stream_ingest_exports(spark: SparkSession, root: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest export rows as workbooks arrive, through the exactly-once file sink.
