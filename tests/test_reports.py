@@ -48,12 +48,20 @@ def test_profile_of_raw_lines(spark, root):
     assert found["duplicates", None, "surplus_rows"] == "0"
 
 
-def test_a_batch_stopped_before_its_commit_counts_once(spark, root, tmp_path):
-    """The first attempt writes its state and is lost; the replay and a second replay must change no total."""
-    batch, out = spark.read.parquet(f"{root}/invoice_lines.parquet"), str(tmp_path / "kpis")
-    jobs._update_months(jobs.valid_sales(jobs.normalize_lines(batch)), 0, "lost", out)
+def test_a_batch_run_again_counts_once(spark, root, tmp_path):
+    """A batch is replayed when the stream stops before it is committed, with the same changes and number."""
+    changes, out = jobs.monthly_changes(spark.read.parquet(f"{root}/invoice_lines.parquet")), str(tmp_path / "kpis")
     handle = jobs.monthly_kpi_batch(out)
+
+    def published():
+        return sorted((r.month.month, r.lines, r.orders, r.revenue, r.customers) for r in jobs.published_monthly(spark, out).collect())
+
+    for _ in range(2):
+        handle(changes, 0)
+        assert published() == [(1, 2, 2, 6, 2), (2, 2, 2, 6, 2), (3, 2, 2, 6, 1)]
     for _ in range(2):
-        handle(batch, 0)
-        rows = jobs.published_monthly(spark, out).collect()
-        assert sorted((r.month.month, r.lines, r.orders, r.revenue, r.customers) for r in rows) == [(1, 2, 2, 6, 2), (2, 2, 2, 6, 2), (3, 2, 2, 6, 1)]
+        handle(changes.where("month = '2024-03-01'"), 1)
+        assert published() == [(1, 2, 2, 6, 2), (2, 2, 2, 6, 2), (3, 4, 4, 12, 2)]
+    # A version that was cut off has no mark of completion.
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/monthly/version=000000000002-x")
+    assert len(published()) == 3

@@ -256,22 +256,44 @@ def kpi_cube(sales: DataFrame, dims: Sequence[str] = ("country", "month", "custo
     """KPIs for every combination of ``dims`` with all subtotals.
 
     ``grouping_level`` has bit ``2**(len(dims)-1-i)`` set when dimension ``i`` is
-    rolled up.  Distinct orders and customers are counted within each cell --
-    never summed from finer cells -- over the order-grain pre-aggregate.
+    rolled up.  Orders and customers are distinct within each subtotal.  No order
+    is copied for that: everything is summed to the finest cells first, and the
+    subtotals are made from those few rows.
     """
+    dims = list(dims)
     prepared = sales.withColumn("customer_type", customer_type())
     if where is not None:
         prepared = prepared.where(where)
-    grain = _order_grain(prepared, list(dims))
-    cube = grain.cube(*dims).agg(
-        F.grouping_id(*dims).cast("int").alias("grouping_level"),
-        F.sum("_lines").cast("long").alias("lines"),
-        F.count_distinct("invoice").alias("orders"),
+    grain = _order_grain(prepared, dims)
+    levels = range(2 ** len(dims))
+    sums = grain.groupBy(*dims).agg(F.sum("_lines").alias("_lines"), F.sum("_revenue").alias("_revenue"))
+    cells = sums.unionByName(_keys_by_level(grain, dims, "invoice"), allowMissingColumns=True).unionByName(
+        _keys_by_level(grain, dims, "customer_id"), allowMissingColumns=True)
+    cube = cells.cube(*dims).agg(
+        F.grouping_id(*dims).cast("int").alias("grouping_level"), F.sum("_lines").cast("long").alias("lines"),
         F.sum("_revenue").cast(MONEY).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    return cube.select(*dims, "grouping_level", "lines", "orders", "revenue", "customers",
-                       ratio(F.col("revenue"), F.col("orders")).alias("aov"))
+        *[F.coalesce(F.sum(f"_{key}_{n}"), F.lit(0)).alias(f"_{key}_{n}") for key in ("invoice", "customer_id") for n in levels])
+    counted = {name: F.get(F.array(*[f"_{key}_{n}" for n in levels]), F.col("grouping_level"))
+               for key, name in (("invoice", "orders"), ("customer_id", "customers"))}
+    return cube.withColumns(counted).select(*dims, "grouping_level", "lines", "orders", "revenue", "customers",
+                                            ratio(F.col("revenue"), F.col("orders")).alias("aov"))
+
+
+def _keys_by_level(grain: DataFrame, dims: Sequence[str], key: str) -> DataFrame:
+    """Per finest cell and grouping level, the keys that count there: ``_<key>_<level>``.
+
+    A key with rows in several cells of one subtotal counts in the first of them alone, so the
+    sum over a subtotal's cells is its exact number of distinct keys.
+    """
+    keys = grain.where(F.col(key).isNotNull()).select(*dims, key).distinct()
+    firsts = {}
+    for level in range(2 ** len(dims)):
+        kept = [d for i, d in enumerate(dims) if not level >> (len(dims) - 1 - i) & 1]
+        rolled = [d for d in dims if d not in kept]
+        first = F.row_number().over(Window.partitionBy(key, *kept).orderBy(*rolled)) == 1 if rolled else F.lit(True)
+        firsts[f"_{key}_{level}"] = first
+    return keys.select(*dims, *[first.alias(name) for name, first in firsts.items()]).groupBy(*dims).agg(
+        *[F.count_if(name).alias(name) for name in firsts])
 
 
 def monthly_active_customers_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -11,23 +11,20 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import is_cancelled, is_valid_sale, line_amount
 from tillroll.operators import clean
 from tillroll.plans import common
-from tillroll.session import checkpointed, job_dir
+from tillroll.session import job_dir
 from tillroll.sources import exports, workbooks
 from tillroll.sources.publish import publish_tables, published_tables
-from tillroll.sources.sinks import latest_version, new_version_id, refuse_raw_zone, write_table
+from tillroll.sources.sinks import latest_version, new_version_id, write_table
 from tillroll.sources.tables import read_export_rows, read_workbook_files
 
 
 def ingest_export_rows(rows: DataFrame, out: str, raw_root: str | None = None) -> DataFrame:
-    """Type and validate export rows; write ``out/lines`` (ok rows) and
-    ``out/quarantine`` (rejected rows with their status).  Each run writes new
-    versions of both, so after a rerun the newest hold each row exactly once."""
-    spark = rows.sparkSession
-    refuse_raw_zone(spark, out, raw_root)
-    parsed = checkpointed(exports.parse_export_rows(rows))
-    lines = write_table(exports.good_lines(parsed), f"{out}/lines", raw_root=raw_root)
-    rejected = write_table(exports.quarantine(parsed), f"{out}/quarantine", raw_root=raw_root)
-    return exports.as_status_rows(lines, rejected)
+    """Type and validate export rows; write two tables in one pass, ``kind=lines`` with the typed good lines and
+    ``kind=quarantine`` with the rejected rows and their status.  Each run writes both into one new version folder
+    under ``out``, so after a rerun the newest version holds each row exactly once."""
+    parsed = exports.by_kind(exports.parse_export_rows(rows))
+    written = write_table(parsed, out, partition_by=["kind"], raw_root=raw_root)
+    return exports.written_status_rows(written)
 
 
 def ingest_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     # small ones and splits skewed join partitions.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep the keys they have seen on disk, and save only what a batch changed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -117,3 +117,13 @@ def as_status_rows(lines: DataFrame, rejected: DataFrame) -> DataFrame:
         ("country", "string")]])
     good = lines.select(*KEY_CELLS, F.lit("ok").alias("status"), *TYPED_COLUMNS)
     return good.unionByName(back).select(*OUTPUT_COLUMNS)
+
+
+def by_kind(parsed: DataFrame) -> DataFrame:
+    """Parsed rows with the table each belongs to: ``lines`` or ``quarantine``."""
+    return parsed.withColumn("kind", F.when(F.col("status") == "ok", "lines").otherwise("quarantine"))
+
+
+def written_status_rows(written: DataFrame) -> DataFrame:
+    """One row per export row, read from the two tables that were written by kind."""
+    return as_status_rows(good_lines(written.where("kind = 'lines'")), quarantine(written.where("kind = 'quarantine'")))

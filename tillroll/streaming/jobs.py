@@ -6,7 +6,7 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from tillroll.operators.clean import normalize_lines, tag_by_purpose, valid_sale
 from tillroll.schema import CLEAN_COLUMNS
 from tillroll.session import job_dir
 from tillroll.sources import exports
-from tillroll.sources.sinks import path_exists, refuse_raw_zone
+from tillroll.sources.sinks import VERSION, path_exists, refuse_raw_zone, versions
 from tillroll.sources.tables import read_stream, table_path
 
 
@@ -59,108 +59,74 @@ def stream_clean_split(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(f"{base}/tables").select("table", *CLEAN_COLUMNS)
 
 
-def _committed(spark: SparkSession, out: str) -> DataFrame:
-    """(batch_id, attempt) of every batch whose writes finished."""
-    return spark.read.schema("batch_id long, attempt string").parquet(f"{out}/state/commits")
+#: Shares of a customer's invoices that are handled apart, so that no account's lines or state sit in one task or row.
+SHARES = 64
+_MONTHLY = "month date, lines bigint, orders bigint, revenue decimal(38,3), customers bigint"
 
 
-def _append(df: DataFrame, path: str, cols: list[str]) -> None:
-    df.write.mode("append").partitionBy(*cols).parquet(path)
+def _share() -> Column:
+    return F.pmod(F.xxhash64("invoice"), F.lit(SHARES))
 
 
-def monthly_kpi_batch(out: str):
-    """foreachBatch handler keeping exact monthly KPIs.
-
-    Per batch it appends, under a fresh (batch_id, attempt) folder, the partial
-    line counts and revenue per month and the distinct (month, invoice) and
-    (month, customer) keys, then the KPIs of the months the batch touched, and
-    finally a commit record.  Readers use only committed attempts, so a batch
-    replayed after a stop neither counts twice nor needs anything deleted; a
-    batch already committed is skipped.  A late row lands in its own month.
+def monthly_changes(lines: DataFrame) -> DataFrame:
+    """What ``lines`` add to the KPIs of their months: each line, each order and each customer of a month once.
+
+    On a stream, Spark's state remembers the (month, invoice) and (month, customer) keys seen so far, spread over the
+    tasks by hash, so a batch costs what its own lines cost, however long the history.  A customer's lines are first
+    reduced within shares of their invoices, so that a large account doesn't load one task.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if path_exists(spark, f"{out}/state/commits") and \
-                _committed(spark, out).where(F.col("batch_id") == batch_id).limit(1).count():
-            return
-        attempt = uuid.uuid4().hex
-        sales = valid_sales(normalize_lines(batch)).persist()
-        try:
-            _update_months(sales, batch_id, attempt, out)
-        finally:
-            sales.unpersist()
-        spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").coalesce(1) \
-            .write.mode("append").parquet(f"{out}/state/commits")
-    return handle
+    sales = valid_sales(normalize_lines(lines)).select("month", "invoice", "customer_id", "amount")
+    orders = sales.select("month", "invoice").dropDuplicates()
+    shares = sales.where("customer_id IS NOT NULL").select("month", "customer_id", _share().alias("share")).dropDuplicates()
+    customers = shares.dropDuplicates(["month", "customer_id"])
+
+    def change(rows: DataFrame, **counted: Column) -> DataFrame:
+        none = F.lit(0)
+        return rows.select("month", *[counted.get(c, none).cast(t).alias(c) for c, t in
+                                      [("lines", "long"), ("orders", "long"), ("revenue", "decimal(38,3)"), ("customers", "long")]])
+
+    one = F.lit(1)
+    return (change(sales, lines=one, revenue=F.col("amount")).union(change(orders, orders=one))
+            .union(change(customers, customers=one)))
 
 
-def _update_months(sales: DataFrame, batch_id: int, attempt: str, out: str) -> None:
-    """Store one batch's partial KPIs and keys, then the KPIs of the months it touched."""
-    spark = sales.sparkSession
-    months = [r["month"] for r in sales.select("month").distinct().collect()]
-    if not months:
-        return
-    tag = lambda df: df.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
-    keys = ["batch_id", "attempt"]
-    # One row per month, and key sets clustered by month: a few files per folder.
-    _append(tag(sales.groupBy("month").agg(F.count(F.lit(1)).alias("lines"),
-                                           F.sum("amount").cast("decimal(38,3)").alias("revenue"))).coalesce(1),
-            f"{out}/state/totals", keys)
-    _append(tag(sales.select("month", "invoice").distinct().repartition("month")), f"{out}/state/invoices", keys)
-    _append(tag(sales.where(F.col("customer_id").isNotNull()).select("month", "customer_id").distinct()
-                .repartition("month")), f"{out}/state/customers", keys)
-    touched = F.col("month").isin(months)
-    valid = None
-    if path_exists(spark, f"{out}/state/commits"):
-        valid = _committed(spark, out).select("batch_id", "attempt").union(
-            spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string"))
-    else:
-        valid = spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
-
-    def state(name: str, cols: str) -> DataFrame:
-        rows = (spark.read.schema(f"{cols}, batch_id long, attempt string")
-                .parquet(f"{out}/state/{name}").where(touched))
-        return rows.join(valid, keys, "left_semi")
-
-    totals = (state("totals", "month date, lines bigint, revenue decimal(38,3)").groupBy("month")
-              .agg(F.sum("lines").cast("long").alias("lines"),
-                   F.sum("revenue").cast("decimal(38,3)").alias("revenue")))
-    orders = (state("invoices", "month date, invoice string").groupBy("month")
-              .agg(F.count_distinct("invoice").alias("orders")))
-    customers = (state("customers", "month date, customer_id bigint").groupBy("month")
-                 .agg(F.count_distinct("customer_id").alias("customers")))
-    monthly = (totals.join(orders, "month").join(customers, "month", "left")
-               .select("month", "lines", "orders", "revenue",
-                       F.coalesce("customers", F.lit(0)).cast("long").alias("customers")))
-    _append(tag(monthly).coalesce(1), f"{out}/monthly", keys)
+def _monthly_before(spark: SparkSession, out: str, batch_id: int | None = None) -> DataFrame:
+    """The newest complete monthly table, or the newest one from before ``batch_id``."""
+    found = [v for v in versions(spark, f"{out}/monthly") if batch_id is None or v.rsplit(VERSION, 1)[1] < f"{batch_id:012d}"]
+    return spark.read.schema(_MONTHLY).parquet(found[-1]) if found else spark.createDataFrame([], _MONTHLY)
+
+
+def monthly_kpi_batch(out: str):
+    """foreachBatch handler that publishes the monthly table anew with each batch's changes added.
+
+    The table has one row per calendar month.  Each batch writes it whole into a version folder that carries the
+    batch's number, starting from the newest table of an earlier batch.  A batch that is run again after a stop
+    therefore starts from the same table, and its changes count once; a write that was cut off is never read.
+    """
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        monthly = _monthly_before(changes.sparkSession, out, batch_id).unionByName(changes).groupBy("month").agg(
+            F.sum("lines").alias("lines"), F.sum("orders").alias("orders"),
+            F.sum("revenue").cast("decimal(38,3)").alias("revenue"), F.sum("customers").alias("customers"))
+        monthly.coalesce(1).write.parquet(f"{out}/monthly/{VERSION}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    return handle
 
 
 def published_monthly(spark: SparkSession, out: str) -> DataFrame:
-    """The newest committed KPI row of every month; no rows before the first valid sale."""
-    if not path_exists(spark, f"{out}/monthly"):
-        return spark.createDataFrame([], "month date, lines bigint, orders bigint, revenue decimal(38,3), customers bigint")
-    rows = (spark.read.schema("month date, lines bigint, orders bigint, revenue decimal(38,3), customers bigint, "
-                              "batch_id long, attempt string").parquet(f"{out}/monthly")
-            .join(_committed(spark, out), ["batch_id", "attempt"], "left_semi"))
-    latest = Window.partitionBy("month").orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_n", F.row_number().over(latest)).where("_n = 1")
-            .select("month", "lines", "orders", "revenue", "customers"))
+    """The newest monthly KPIs; no rows before the first valid sale."""
+    return _monthly_before(spark, out)
 
 
 def stream_monthly_kpis(spark: SparkSession, root: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the monthly KPI stream over everything available; return the published table."""
-    base = out or _folder(spark, "monthly_kpis", root)
+    base = out or _folder(spark, "monthly_kpi_tables", root)
     refuse_raw_zone(spark, base, root)
     stream = read_stream(spark, root, "invoice_lines", schema.INVOICE_LINES, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(monthly_kpi_batch(base))
-             .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    _run(query)
+    _run(monthly_changes(stream).writeStream.foreachBatch(monthly_kpi_batch(base))
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     return published_monthly(spark, base)
 
 
-#: Shares of a customer's invoices that are kept apart, so that no account's state sits in one row.
-SHARES = 64
 #: Limits of a high score, fixed so that no customer's segment depends on another's.
 AS_OF, RECENT_DAYS, MANY_ORDERS, MUCH_SPENT = dt.date(2024, 12, 10), 100, 8, 4500
 
@@ -207,7 +173,7 @@ def stream_rfm_refresh(spark: SparkSession, root: str, out: str | None = None,
     refuse_raw_zone(spark, base, root)
     stream = read_stream(spark, root, "invoice_lines", schema.INVOICE_LINES, max_files_per_trigger)
     sales = valid_sales(normalize_lines(stream)).where(F.col("customer_id").isNotNull())
-    shares = sales.groupBy("customer_id", F.pmod(F.xxhash64("invoice"), F.lit(SHARES)).alias("share")).agg(
+    shares = sales.groupBy("customer_id", _share().alias("share")).agg(
         F.max(F.to_date("invoice_ts")).alias("last"), F.size(F.collect_set("invoice")).cast("long").alias("orders"),
         F.sum("amount").cast("decimal(38,3)").alias("paid"))
     _run(shares.writeStream.outputMode("update").foreachBatch(rfm_batch(base))
@@ -240,16 +206,12 @@ def stream_ingest_exports(spark: SparkSession, root: str, out: str | None = None
     base = out or _folder(spark, "export_rows", root)
     refuse_raw_zone(spark, base, root)
     stream = read_stream(spark, root, "export_rows", schema.EXPORT_ROWS, max_files_per_trigger)
-    parsed = exports.parse_export_rows(stream).withColumn(
-        "kind", F.when(F.col("status") == "ok", F.lit("lines")).otherwise(F.lit("quarantine")))
+    parsed = exports.by_kind(exports.parse_export_rows(stream))
     query = (parsed.writeStream.format("parquet").partitionBy("kind")
              .option("path", f"{base}/rows").option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    written = spark.read.parquet(f"{base}/rows")
-    lines = exports.good_lines(written.where(F.col("kind") == "lines"))
-    rejected = exports.quarantine(written.where(F.col("kind") == "quarantine"))
-    return exports.as_status_rows(lines, rejected)
+    return exports.written_status_rows(spark.read.parquet(f"{base}/rows"))
 
 
 STREAM_MONTHLY_KPIS_SQL = """
