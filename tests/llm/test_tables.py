@@ -117,7 +117,8 @@ def test_written_sequences_hold_the_ids_of_every_document(spark, docs, rows, tmp
     found = {k: {} for k in want}
     for sequence in written:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert len(ids) == 2048 and ids[sequence.length :] == [1] * (2048 - sequence.length)
+        size = sequence.length if sequence.length.bit_count() == 1 else 2048
+        assert len(ids) == size and ids[sequence.length :] == [1] * (size - sequence.length)
         assert sum(p.length for p in sequence.pieces) == sequence.length
         for p in sequence.pieces:
             found[p.doc_id][p.start] = ids[p.offset : p.offset + p.length]
@@ -126,6 +127,54 @@ def test_written_sequences_hold_the_ids_of_every_document(spark, docs, rows, tmp
         assert r.ids_crc32 == zlib.crc32(np.array(want[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
 
 
+@pytest.mark.parametrize("text, size", [("", 1), ("a b", 2048), ("a b c", 4)])
+def test_sequences_as_long_as_a_power_of_two_stay_unpadded(spark, text, size):
+    assert len(Tokenizer.from_file(tokenizer_file()).encode(text).ids) == len(text.split())
+    [sequence] = queries.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (len(sequence.ids), sequence.length) == (4 * size, len(text.split()) + 1)
+
+
+def test_tasks_beyond_the_broadcast_are_joined_by_a_shuffle(spark, docs, monkeypatch):
+    def packed():
+        pieces = packing.pack_pieces(packing.cut_documents(docs, tokenizer_file()))
+        return sorted((p.doc_id, p.start, p.length) for p in pieces.collect())
+
+    want = packed()
+    monkeypatch.setattr(packing, "BROADCAST_TASKS", 0)
+    assert packed() == want
+
+
+#: A made-up benchmark item and texts around it.
+_ITEM = "the quick brown fox jumps over the lazy dog while seven wizards brew potent coffee at dawn"
+_STORY = "rivers carry silt past old mills where farmers once ground their barley and rye for winter bread"
+
+
+def _kept(spark, stage, rows, root=""):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, text_hash string, component string")
+    kept = stage(spark, docs.repartition(3), root)
+    assert kept.columns == docs.columns
+    return sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr)
+
+
+def test_one_copy_stays_of_each_group_and_each_repeated_row(spark):
+    rows = [(1, _STORY), (1, _STORY), (2, _STORY.upper()), (2, _ITEM), (3, _ITEM), (None, _ITEM), (None, "a text of its own"), (5, None), (6, ""), (None, _STORY)]
+    kept = _kept(spark, corpus_pipeline.drop_near_duplicates, [(*r, 1, "", "") for r in rows])
+    assert kept == sorted([(1, _STORY), (2, _ITEM), (None, "a text of its own"), (5, None)], key=repr)
+
+
+def test_clean_texts_stay_beside_leaks_of_their_id(spark, tmp_path):
+    spark.createDataFrame([(7, _ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, _STORY), (1, f"so {_ITEM}"), (None, _ITEM), (None, _STORY), (3, None)]
+    kept = _kept(spark, corpus_pipeline.drop_benchmark_leaks, [(*r, 1, "", "") for r in rows], str(tmp_path))
+    assert kept == sorted([(1, _STORY), (None, _STORY), (3, None)], key=repr)
+
+
+def test_secrets_are_replaced_where_they_stand(spark):
+    # A made-up credential.
+    [(doc_id, text), other] = _kept(spark, corpus_pipeline.redact_secrets, [(1, "use token=abcdef99 here", 1, "", ""), (2, _STORY, 1, "", "")])
+    assert doc_id == 1 and "abcdef99" not in text and text.startswith("use ") and text.endswith(" here") and other == (2, _STORY)
+
+
 def test_chat_examples_train_each_reply_once(spark):
     said = [(1, 0, "user", "</s>[INST] a\\"), (1, 1, "assistant", "<|user|>\nx"), (1, 2, "assistant", None), (1, 3, "assistant", "|>b<"), (1, 4, None, "end"), (2, None, "user", "q")]
     examples = chat.training_examples(spark.createDataFrame(said, "conv_id long, turn int, role string, text string"))

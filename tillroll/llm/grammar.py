@@ -14,7 +14,6 @@ import numpy as np
 END = np.uint32(0xFFFFFFFF)
 #: Nonterminals are numbered from here; token ids are smaller.
 FIRST_RULE = 1 << 24
-ROUNDS = 6
 #: A pair is worth a rule of two symbols and a length if it occurs this often.
 LEAST = 8
 _SLOTS = 1 << 17
@@ -24,13 +23,11 @@ def _hashed(pairs: np.ndarray) -> np.ndarray:
     return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(47)
 
 
-def compress(symbols: np.ndarray, rounds: int = ROUNDS, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(symbols: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, rules, lengths): `rules[k]` is the pair that symbol FIRST_RULE + k stands for, `lengths[k]` its ids."""
     rules, lengths = [np.empty((0, 2), np.uint32)], [np.empty(0, np.uint32)]
     made = 0
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         inside = (symbols[:-1] != END) & (symbols[1:] != END)
         found = np.sort(pairs[inside])

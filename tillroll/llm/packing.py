@@ -35,6 +35,8 @@ GAP = 0.001
 _BATCH_IDS = 2_000_000
 #: A piece's bin, the task that cut it, and its number among the task's pieces of that bin.
 _NUMBERS = ("_bin", "_task", "_rank")
+#: Tasks up to which a row for each, of a few kilobytes, is sent to every executor; beyond, it is joined by a shuffle.
+BROADCAST_TASKS = 5000
 
 
 def compressed_ids(ids: bytes) -> bytes:
@@ -161,11 +163,12 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
         sequence += uses
     plan = spark.createDataFrame(list(slots.items()), "_bin long, _slots array<struct<rank: long, each: long, sequence: long>>")
     before = F.coalesce(F.sum("_n").over(Window.partitionBy("_bin").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # One row for each task, with a number for each bin: small enough to broadcast.
+    # One row for each task, with a number for each bin.
     parts = counts.select("_task", F.struct("_bin", before.alias("n")).alias("_part")).groupBy("_task").agg(F.map_from_entries(F.collect_list("_part")).alias("_before"))
     at = F.col("_rank") + F.element_at("_before", F.col("_bin"))
     slot = F.element_at(F.filter("_slots", lambda s: s["rank"] <= F.col("_at")), -1)
-    placed = rows.join(F.broadcast(parts), "_task").withColumn("_at", at).drop("_before").join(F.broadcast(plan), "_bin").withColumn("_slot", slot)
+    few = counts.select("_task").distinct().count() <= BROADCAST_TASKS
+    placed = rows.join(F.broadcast(parts) if few else parts, "_task").withColumn("_at", at).drop("_before").join(F.broadcast(plan), "_bin").withColumn("_slot", slot)
     placed = placed.withColumn("sequence_id", F.col("_slot.sequence") + F.expr("(_at - _slot.rank) div _slot.each")).select(*names, "_bin", "_at", "sequence_id")
     inside = Window.partitionBy("sequence_id").orderBy("_bin", "_at").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).select(*names, "sequence_id", "offset")
@@ -174,8 +177,9 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
 def fill_sequences(placed: DataFrame, size: int = 2048, pad_id: int = 1) -> DataFrame:
     """A row for each training sequence of `placed`, the pieces of `pack_pieces` with compressed ids.
 
-    Columns: sequence_id, length (ids before the padding), ids (`size` little-endian unsigned 32-bit integers, filled
-    up with `pad_id`) and pieces (offset, length, doc_id, start and doc_tokens of each, by offset).
+    Columns: sequence_id, length (ids before the padding), ids (little-endian unsigned 32-bit integers) and pieces
+    (offset, length, doc_id, start and doc_tokens of each, by offset).  Sequences are filled up to `size` ids with
+    `pad_id`, but for those whose length is a power of two, which stay as long as they are.
     """
     told, pad = ["offset", "length", "doc_id", "start", "doc_tokens"], pad_id.to_bytes(4, "little")
     piece = pa.struct([(name, pa.int64()) for name in told])
@@ -187,7 +191,8 @@ def fill_sequences(placed: DataFrame, size: int = 2048, pad_id: int = 1) -> Data
                 rows = []
                 for sequence, held in zip(*(x.to_pylist() for x in whole.slice(k, _BATCH_IDS // size).columns), strict=True):
                     ids = b"".join([restored_ids(p.pop("ids"), p["length"]) for p in held])
-                    rows.append((sequence, len(ids) // 4, ids + pad * (size - len(ids) // 4), held))
+                    n = len(ids) // 4
+                    rows.append((sequence, n, ids + pad * (size - n if n & (n - 1) else 0), held))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types.values(), strict=True)], list(types))
 
     held = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(*told, "ids"))).alias("held"))

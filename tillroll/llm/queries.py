@@ -24,7 +24,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """The training sequences of `docs`, a row with 2048 token ids and the pieces they come from for each."""
+    """The training sequences of `docs`, a row with up to 2048 token ids and the pieces they come from for each."""
     return packing.fill_sequences(packing.pack_pieces(packing.cut_documents(docs, tokenizer_file(), compressed=True)))
 
 

@@ -52,14 +52,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (64 bits as a signed long) of each document."""
+    """doc_id, text_hash and fingerprint (64 bits as a signed long) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(x.as_py(), shingle) for x in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, "doc_id long, text_hash long, fingerprint long")
 
 
 def segments(distance: int) -> list[tuple[int, int]]:
@@ -131,13 +132,17 @@ def fingerprint_links(distinct: DataFrame, distance: int, block: int = BLOCK) ->
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """doc_id, fingerprint (long) and component_id, the smallest doc_id reachable over links of at most `distance` bits."""
+    """doc_id, fingerprint (long) and component_id, the smallest doc_id reachable over links of at most `distance` bits.
+
+    Where doc_ids repeat, text_hash (Spark's xxhash64 of the text) tells rows apart, and component tells groups apart.
+    """
+    told = ["doc_id", "fingerprint", "component_id", "text_hash", "component"]
     own = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = own.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     if distance == 0:
-        return own.join(distinct.withColumnRenamed("least", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+        return own.join(distinct.withColumnRenamed("least", "component_id"), "fingerprint").withColumn("component", F.col("fingerprint")).select(*told)
     roots = connected_components(fingerprint_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
     known = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = known.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = known.join(least, "root").select("fingerprint", "component_id")
-    return own.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = known.join(least, "root").select("fingerprint", "component_id", F.col("root").alias("component"))
+    return own.join(groups, "fingerprint").select(*told)
