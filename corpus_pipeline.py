@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that its predecessor kept and leaves a table of the same columns, but for the
-last, which leaves the training sequences themselves.  Rows with a null doc_id can't be told apart, so the stages
-that work on groups and leaks keep them.
+last, which leaves the training sequences themselves.  Rows are told apart by doc_id and text together, so texts that
+share a doc_id, or have none, are judged each on its own.
 """
 
 from __future__ import annotations
@@ -25,15 +25,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
+    """One document of each group of near duplicates, the one with the smallest doc_id; of a repeated row, one copy."""
     groups = near_duplicate_groups(docs, shingle=3, distance=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("_first"))
+    named = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    chosen = F.col("_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("_text") == F.col("_first.text_hash"))
+    return named.join(first, chosen, "left_semi").dropDuplicates(["_id", "_text"]).select("_row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    leaks = find_leaks(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(row.alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    named = docs.select(F.struct(*docs.columns).alias("_row"), row.alias("_key"))
+    return named.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select("_row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
