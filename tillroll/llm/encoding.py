@@ -15,7 +15,7 @@ from itertools import repeat
 from tillroll.llm.workers import kept
 
 #: Chunks kept by a worker; the table is emptied when full, so memory stays bounded.
-MOST_CHUNKS = 1_500_000
+MOST_CHUNKS = 500_000
 
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:|#$%&*)]*)")
 #: str.split() parts texts here, which tokenizers do not count as white space.

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import encoder
 from tillroll.llm.tables import stored
+from tillroll.llm.workers import make_room
 
 #: Lengths are rounded up to this part of a sequence, which bounds the padding of a piece.
 BINS = 128
@@ -186,6 +187,7 @@ def fill_sequences(placed: DataFrame, size: int = 2048, pad_id: int = 1) -> Data
     types = {"sequence_id": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(piece)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         for whole in batches:
             for k in range(0, len(whole), _BATCH_IDS // size):
                 rows = []
