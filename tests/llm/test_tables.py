@@ -189,7 +189,7 @@ def test_chat_examples_train_each_reply_once(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_toxicity_tells_unseen_texts_apart(spark):
+def test_toxicity_tells_unseen_texts_apart(spark, tmp_path):
     rng = random.Random(9)
     plain = ["".join(rng.choices("aeioulnrst", k=6)) for _ in range(400)]
 
@@ -202,6 +202,9 @@ def test_toxicity_tells_unseen_texts_apart(spark):
     model = toxicity.fit_toxicity(docs, labels)
     scored = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_scores(model)("text").alias("s")).collect()}
     assert sum((scored[k] >= 0.5) == toxic for k, _, toxic in said[300:]) >= 97
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert sum((k in kept) != toxic for k, _, toxic in said[300:]) >= 97
     odd = spark.createDataFrame([(None,), ("",), ("you grum*bolt",)], "text string").select(toxicity.toxicity_scores(model)("text").alias("s")).collect()
     assert odd[0].s == odd[1].s < 0.5 < odd[2].s
     nothing = toxicity.fit_toxicity(docs, labels.limit(0))
