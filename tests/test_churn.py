@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import churn as ops
 from tillroll.operators.clean import known_sales, normalize_lines
 from tillroll.plans import churn
+from tillroll.sources.sinks import read_latest
 from tillroll.sources.tables import read_invoice_lines
 from sqlcheck import assert_matches_sql
 from conftest import DATA_DIR
@@ -80,6 +81,21 @@ def test_scores_and_auc_agree_with_reference_formula(spark):
     assert ops.roc_auc(df).collect()[0]["auc"] == pytest.approx(brute)
 
 
+def test_prediction_writes_the_auc_of_what_it_returns(spark, tmp_path):
+    rows = churn.churn_prediction(spark, MID_ROOT, out=str(tmp_path / "churn")).collect()
+    written = {r["model"]: r["auc"] for r in read_latest(spark, str(tmp_path / "churn" / "test_auc")).collect()}
+    labels = {r["customer_id"]: r["label"] for r in churn.churn_labels(spark, MID_ROOT).collect()}
+    held_out = {r["customer_id"] for r in churn.churn_split(spark, MID_ROOT).collect() if r["split"] == "test"}
+    assert sorted(written) == ["forest", "logistic"]
+    for model, auc in written.items():
+        scored = [r for r in rows if r["model"] == model]
+        assert sorted(r["customer_id"] for r in scored) == sorted(held_out)
+        assert all(r["label"] == labels[r["customer_id"]] for r in scored)
+        left, stayed = ([r["score"] for r in scored if r["label"] == x] for x in (1, 0))
+        wins = sum((a > b) + 0.5 * (a == b) for a in left for b in stayed)
+        assert auc == pytest.approx(wins / (len(left) * len(stayed)))
+
+
 def test_risk_list_mostly_churners(spark):
     risk = churn.churn_risk_list(spark, MID_ROOT).collect()
     labels = {r["customer_id"]: r["label"] for r in churn.churn_labels(spark, MID_ROOT).collect()}

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll import schema
-from tillroll.plans import customers, quality, sales
+from tillroll.plans import customers, loading, quality, sales
 from tillroll.streaming import jobs
 
 
@@ -48,6 +48,28 @@ def test_profile_of_raw_lines(spark, root):
     assert found["duplicates", None, "surplus_rows"] == "0"
 
 
+def test_business_questions(spark, tmp_path):
+    def line(invoice, month, customer, code, quantity, price, country):
+        at = dt.datetime(2024, month, 9, 10)
+        return (invoice, code, "MUG", quantity, at, Decimal(price), customer, country, at)
+
+    rows = [line("1", 1, 1, "A", 2, "1.50", "Spain"), line("1", 1, 1, "B", 1, "5.00", "Spain"), line("2", 2, 2, "A", 4, "1.50", "France"),
+            line("3", 2, None, "A", 4, "0.50", None), line("C4", 2, 2, "A", -1, "1.50", "France")]
+    spark.createDataFrame(rows, schema.INVOICE_LINES).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    found = {}
+    for r in loading.business_questions(spark, str(tmp_path)).collect():
+        found.setdefault(r.question[:2], {})[r.item or r.metric] = pytest.approx(r.value)
+    assert found == {
+        "q1": {"lines": 4, "orders": 3, "revenue": 16, "aov": 16 / 3, "customers": 2},
+        "q2": {"2024-01-01": 8, "2024-02-01": 8},
+        "q3": {"A": 11, "B": 5},
+        "q4": {"Spain": 0.5, "France": 0.375, "(none)": 0.125},
+        "q5": {"known": 7, "anonymous": 2},
+        "q6": {"1": 8, "2": 6},
+        "q7": {"unit_return_rate": 1 / 11, "value_return_rate": 1.5 / 16},
+    }
+
+
 def test_a_batch_run_again_counts_once(spark, root, tmp_path):
     """A batch is replayed when the stream stops before it is committed, with the same changes and number."""
     changes, out = jobs.monthly_changes(spark.read.parquet(f"{root}/invoice_lines.parquet")), str(tmp_path / "kpis")
