@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,22 @@ def refuse_raw_zone(spark: SparkSession, target: str, raw_root: str | None) -> N
         raise ValueError(f"refusing to write {target}: it lies inside the raw input root {raw_root}")
 
 
+#: Folders that one task writes into side by side; with more, it sorts the rest of its rows by folder.
+OPEN_FOLDERS = 100
+
+
+@contextmanager
+def open_folders(spark: SparkSession) -> Iterator[None]:
+    """Tasks keep a file open for each folder that they write into, instead of sorting all their rows by folder first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(OPEN_FOLDERS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def new_version_id() -> str:
     """Sortable by time, unique across concurrent writers."""
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}-" + uuid.uuid4().hex[:8]
@@ -94,7 +111,8 @@ def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = (), so
     writer = out.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(target)
+    with open_folders(spark):
+        writer.save(target)
     return target
 
 

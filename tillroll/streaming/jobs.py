@@ -16,7 +16,7 @@ from tillroll.operators.clean import normalize_lines, tag_by_purpose, valid_sale
 from tillroll.schema import CLEAN_COLUMNS
 from tillroll.session import job_dir
 from tillroll.sources import exports
-from tillroll.sources.sinks import VERSION, path_exists, refuse_raw_zone, versions
+from tillroll.sources.sinks import VERSION, open_folders, path_exists, refuse_raw_zone, versions
 from tillroll.sources.tables import read_stream, table_path
 
 
@@ -55,7 +55,8 @@ def stream_clean_split(spark: SparkSession, root: str, out: str | None = None,
     base = out or _folder(spark, "invoice_lines", root)
     refuse_raw_zone(spark, base, root)
     stream = read_stream(spark, root, "invoice_lines", schema.INVOICE_LINES, max_files_per_trigger)
-    _run(start_clean_split(stream, f"{base}/tables", f"{base}/checkpoint"))
+    with open_folders(spark):
+        _run(start_clean_split(stream, f"{base}/tables", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/tables").select("table", *CLEAN_COLUMNS)
 
 
@@ -207,10 +208,10 @@ def stream_ingest_exports(spark: SparkSession, root: str, out: str | None = None
     refuse_raw_zone(spark, base, root)
     stream = read_stream(spark, root, "export_rows", schema.EXPORT_ROWS, max_files_per_trigger)
     parsed = exports.by_kind(exports.parse_export_rows(stream))
-    query = (parsed.writeStream.format("parquet").partitionBy("kind")
+    with open_folders(spark):
+        _run(parsed.writeStream.format("parquet").partitionBy("kind")
              .option("path", f"{base}/rows").option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
-    _run(query)
     return exports.written_status_rows(spark.read.parquet(f"{base}/rows"))
 
 
