@@ -14,6 +14,22 @@ from tillroll.streaming import jobs
 KEY = "spark.sql.maxConcurrentOutputFileWriters"
 
 
+def _folders_open_in_writes(spark, monkeypatch):
+    seen, save = [], DataFrameWriter.save
+
+    def spied(self, path):
+        seen.append(int(spark.conf.get(KEY)))
+        return save(self, path)
+    monkeypatch.setattr(DataFrameWriter, "save", spied)
+    return seen
+
+
+def test_clean_tables_are_written_without_a_sort(spark, odd_root, tmp_path, monkeypatch):
+    before, seen = spark.conf.get(KEY), _folders_open_in_writes(spark, monkeypatch)
+    quality.clean_and_split(spark, odd_root, out=str(tmp_path / "split"))
+    assert seen == [sinks.OPEN_FOLDERS] and spark.conf.get(KEY) == before
+
+
 def test_streams_write_without_a_sort(spark, odd_root, tmp_path, monkeypatch):
     seen, run = [], jobs._run
 
