@@ -40,3 +40,11 @@ def test_streams_write_without_a_sort(spark, odd_root, tmp_path, monkeypatch):
     jobs.stream_clean_split(spark, odd_root, out=str(tmp_path / "split"))
     jobs.stream_ingest_exports(spark, odd_root, out=str(tmp_path / "exports"))
     assert seen == [sinks.OPEN_FOLDERS] * 2
+
+
+def test_text_copy_is_split_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_cache, "FILE_ROWS", 10)
+    rows = spark.range(95).select("id", F.concat(F.lit("two\nlines "), "id").alias("note")).coalesce(1)
+    copy = text_cache.write_text_copy(rows, str(tmp_path / "copy"))
+    assert len(glob.glob(f"{copy}/*.csv")) == 10
+    assert sorted(text_cache.read_text_copy(spark, copy, rows.schema).collect()) == sorted(rows.collect())
