@@ -48,3 +48,12 @@ def test_text_copy_is_split_into_files(spark, tmp_path, monkeypatch):
     copy = text_cache.write_text_copy(rows, str(tmp_path / "copy"))
     assert len(glob.glob(f"{copy}/*.csv")) == 10
     assert sorted(text_cache.read_text_copy(spark, copy, rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_duplicates_are_told_apart_by_digest(spark):
+    at = dt.datetime(2024, 1, 1, 0, 0, 0, 1)
+    rows = [("a", None, at), (None, "a", at), ("", None, at), (None, None, at), (None, None, at.replace(microsecond=2)),
+            ("a", None, at), (None, None, at)]
+    found = profile.profile_duplicates(spark.createDataFrame(rows, "x string, y string, t timestamp_ntz"))
+    assert tuple(found.first()) == (7, 5, 2, 2, 2)
+    assert "hashpartitioning(_groupingexpression#" in found._jdf.queryExecution().executedPlan().toString()

@@ -147,12 +147,15 @@ def profile_quality(lines: DataFrame, rules: Sequence[tuple[str, Column]] | None
 def profile_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact repeated rows: groups and surplus rows.  Nothing is removed.
 
-    Grouping on all columns treats null as equal to null.  The count per group is
+    Null is equal to null.  Rows are told apart by a digest of all their values, so
+    that long texts are neither kept in memory nor moved.  The count per group is
     combined map-side, so a row copied millions of times costs one partial row
     per task.
     """
     cols = list(cols) if cols is not None else df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    row = F.unhex(F.md5(F.to_json(F.struct(*cols), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                                                    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})))
+    groups = df.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
