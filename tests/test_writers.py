@@ -50,6 +50,22 @@ def test_text_copy_is_split_into_files(spark, tmp_path, monkeypatch):
     assert sorted(text_cache.read_text_copy(spark, copy, rows.schema).collect()) == sorted(rows.collect())
 
 
+def _published_plans(monkeypatch):
+    plans, write = [], publish.write_version
+
+    def spied(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, *args, **kwargs)
+    monkeypatch.setattr(publish, "write_version", spied)
+    return plans
+
+
+def test_publishing_moves_each_line_once(spark, odd_root, tmp_path, monkeypatch):
+    plans = _published_plans(monkeypatch)
+    quality.publish_clean_tables(spark, odd_root, out=str(tmp_path / "tables"))
+    assert 0 <= plans[0].index("Generate explode") < plans[0].index("RepartitionByExpression")
+
+
 def test_duplicates_are_told_apart_by_digest(spark):
     at = dt.datetime(2024, 1, 1, 0, 0, 0, 1)
     rows = [("a", None, at), (None, "a", at), ("", None, at), (None, None, at), (None, None, at.replace(microsecond=2)),

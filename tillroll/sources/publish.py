@@ -19,7 +19,8 @@ def publish_tables(lines: DataFrame, out: str, raw_root: str | None = None) -> d
     """Write ``sales``, ``customer_sales`` and ``returns`` under ``out``.
 
     ``lines`` are normalised raw lines.  One pass tags every line with its
-    tables and writes them partitioned by (table, month) into a new version
+    tables, after the lines were dealt out by month and customer, so that each
+    is moved once, and writes them partitioned by (table, month) into a new version
     folder; each table is then a folder of its own, ``<version>/table=<name>``.
     A rerun publishes a newer version, which readers take instead of the
     earlier one.  A target inside ``raw_root`` is refused before anything is
@@ -27,9 +28,9 @@ def publish_tables(lines: DataFrame, out: str, raw_root: str | None = None) -> d
     """
     spark = lines.sparkSession
     refuse_raw_zone(spark, out, raw_root)
-    tagged = tag_by_purpose(lines.select(*CLEAN_COLUMNS))
-    version = write_version(tagged, out, partition_by=["table", "month"],
-                            sort_within=["customer_id", "invoice_ts"], raw_root=raw_root)
+    order = ["month", "customer_id", "invoice_ts"]
+    dealt = lines.select(*CLEAN_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
+    version = write_version(tag_by_purpose(dealt), out, partition_by=["table", "month"], raw_root=raw_root)
     return published_tables(spark, version)
 
 
