@@ -73,3 +73,9 @@ def test_duplicates_are_told_apart_by_digest(spark):
     found = profile.profile_duplicates(spark.createDataFrame(rows, "x string, y string, t timestamp_ntz"))
     assert tuple(found.first()) == (7, 5, 2, 2, 2)
     assert "hashpartitioning(_groupingexpression#" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sql_over_fresh_tables_moves_each_line_once(spark, odd_root, monkeypatch):
+    plans = _published_plans(monkeypatch)
+    loading.run_sql(spark, odd_root)
+    assert 0 <= plans[0].index("Generate explode") < plans[0].index("RepartitionByExpression")
