@@ -30,6 +30,12 @@ def test_clean_tables_are_written_without_a_sort(spark, odd_root, tmp_path, monk
     assert seen == [sinks.OPEN_FOLDERS] and spark.conf.get(KEY) == before
 
 
+def test_exports_are_written_without_a_sort(spark, odd_root, tmp_path, monkeypatch):
+    seen = _folders_open_in_writes(spark, monkeypatch)
+    loading.ingest_exports(spark, odd_root, out=str(tmp_path / "exports"))
+    assert seen == [sinks.OPEN_FOLDERS]
+
+
 def test_streams_write_without_a_sort(spark, odd_root, tmp_path, monkeypatch):
     seen, run = [], jobs._run
 
