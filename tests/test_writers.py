@@ -85,3 +85,7 @@ def test_sql_over_fresh_tables_moves_each_line_once(spark, odd_root, monkeypatch
     plans = _published_plans(monkeypatch)
     loading.run_sql(spark, odd_root)
     assert 0 <= plans[0].index("Generate explode") < plans[0].index("RepartitionByExpression")
+
+
+def test_raw_profile_tells_duplicates_apart_by_digest(spark, odd_root):
+    assert "md5(" in quality.profile_raw_lines(spark, odd_root)._jdf.queryExecution().optimizedPlan().toString()
