@@ -143,3 +143,8 @@ def test_sales_forecast_job_writes_forecasts(spark, small_root, tmp_path):
     for r in written.where(F.col("method") == "seasonal_naive").collect():
         prior = dt.date(r["month"].year - 1, r["month"].month, 1)
         assert r["forecast"] == pytest.approx(monthly[prior])
+
+
+def test_next_months_are_forecast_apart_from_the_comparison(spark, small_root):
+    plan = forecasting.forecast_next_months(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "month" in plan and "mape" not in plan

@@ -72,7 +72,8 @@ def forecast_compare(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_next_months(spark: SparkSession, root: str) -> DataFrame:
     """The coming six months of every series, by the method that did best on its held-out months."""
-    best = forecast.best_methods(forecast_compare(spark, root), KEYS)
+    # Kept before the forecasts are made, so that no task holds the memory of both halves.
+    best = checkpointed(forecast.best_methods(forecast_compare(spark, root), KEYS))
     prepared = forecast.prepare_series(read_series_history(spark, root), KEYS)
     return forecast.forecast_next(checkpointed(prepared), best, KEYS)
 
