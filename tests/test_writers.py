@@ -78,7 +78,7 @@ def test_duplicates_are_told_apart_by_digest(spark):
             ("a", None, at), (None, None, at)]
     found = profile.profile_duplicates(spark.createDataFrame(rows, "x string, y string, t timestamp_ntz"))
     assert tuple(found.first()) == (7, 5, 2, 2, 2)
-    assert "hashpartitioning(_groupingexpression#" in found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_row#" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_sql_over_fresh_tables_moves_each_line_once(spark, odd_root, monkeypatch):
@@ -89,3 +89,11 @@ def test_sql_over_fresh_tables_moves_each_line_once(spark, odd_root, monkeypatch
 
 def test_raw_profile_tells_duplicates_apart_by_digest(spark, odd_root):
     assert "md5(" in quality.profile_raw_lines(spark, odd_root)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_duplicates_are_counted_after_the_move(spark):
+    rows = spark.range(30_000).select((F.col("id") % 20_000).alias("id"), F.lit(None).cast("string").alias("text"))
+    found = profile.profile_duplicates(rows)
+    assert tuple(found.first()) == (30_000, 20_000, 10_000, 10_000, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan.split("hashpartitioning(_row#", 1)[1]

@@ -6,8 +6,9 @@ one small row per column or rule reaches the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,18 +145,30 @@ def profile_quality(lines: DataFrame, rules: Sequence[tuple[str, Column]] | None
     return totals.select(F.inline(rows))
 
 
+#: Tasks that count repeated rows, for each shuffle partition: the more, the fewer different rows a task holds.
+COUNTING_TASKS = 4
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different values of each batch of one column, with their number."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(batch.column(0).value_counts().flatten(), ["_row", "_copies"])
+
+
 def profile_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact repeated rows: groups and surplus rows.  Nothing is removed.
 
     Null is equal to null.  Rows are told apart by a digest of all their values, so
-    that long texts are neither kept in memory nor moved.  The count per group is
-    combined map-side, so a row copied millions of times costs one partial row
-    per task.
+    that long texts are neither kept in memory nor moved.  Copies are combined batch
+    by batch before they are moved, so a row copied millions of times costs one
+    partial row per batch, and no task holds all different rows that it reads.
     """
     cols = list(cols) if cols is not None else df.columns
     row = F.unhex(F.md5(F.to_json(F.struct(*cols), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                                                     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})))
-    groups = df.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
+    tasks = COUNTING_TASKS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = df.select(row.alias("_row")).mapInArrow(_copies, "_row binary, _copies long")
+    groups = counted.repartition(tasks, "_row").groupBy("_row").agg(F.sum("_copies").alias("_copies"))
     return groups.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
