@@ -91,6 +91,13 @@ def test_raw_profile_tells_duplicates_apart_by_digest(spark, odd_root):
     assert "md5(" in quality.profile_raw_lines(spark, odd_root)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_publishing_works_out_amounts_after_the_move(spark, odd_root, tmp_path, monkeypatch):
+    plans = _published_plans(monkeypatch)
+    quality.publish_clean_tables(spark, odd_root, out=str(tmp_path / "tables"))
+    after, before = plans[0].split("RepartitionByExpression", 1)
+    assert "AS amount#" in after and "AS amount#" not in before and "AS month#" not in before
+
+
 def test_duplicates_are_counted_after_the_move(spark):
     rows = spark.range(30_000).select((F.col("id") % 20_000).alias("id"), F.lit(None).cast("string").alias("text"))
     found = profile.profile_duplicates(rows)

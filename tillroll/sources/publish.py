@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import line_amount, month_start
 from tillroll.operators.clean import PURPOSE_TABLES, tag_by_purpose
 from tillroll.schema import CLEAN_COLUMNS
 from tillroll.sources.sinks import refuse_raw_zone, write_version
@@ -22,14 +23,17 @@ def publish_tables(lines: DataFrame, out: str, raw_root: str | None = None) -> d
     tables, after the lines were dealt out by month and customer, so that each
     is moved once, and writes them partitioned by (table, month) into a new version
     folder; each table is then a folder of its own, ``<version>/table=<name>``.
+    Amount and month are worked out again afterwards instead of being moved.
     A rerun publishes a newer version, which readers take instead of the
     earlier one.  A target inside ``raw_root`` is refused before anything is
     written.
     """
     spark = lines.sparkSession
     refuse_raw_zone(spark, out, raw_root)
-    order = ["month", "customer_id", "invoice_ts"]
-    dealt = lines.select(*CLEAN_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
+    moved = lines.select(*[c for c in CLEAN_COLUMNS if c not in ("amount", "month")])
+    dealt = (moved.repartitionByRange(month_start(), "customer_id", "invoice_ts")
+             .select("*", line_amount().alias("amount"), month_start().alias("month")).select(*CLEAN_COLUMNS)
+             .sortWithinPartitions("month", "customer_id", "invoice_ts"))
     version = write_version(tag_by_purpose(dealt), out, partition_by=["table", "month"], raw_root=raw_root)
     return published_tables(spark, version)
 
